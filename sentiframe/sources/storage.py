@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "sentiframe"
@@ -38,3 +39,27 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = new_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def readable(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed Parquet dataset."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> str:
+    """Write one micro-batch's rows under ``sink/batch_id=<id>`` exactly once.
+
+    A replayed batch finds its committed output and writes nothing.  Each
+    attempt writes into its own ``attempt=`` folder, so a crashed attempt's
+    leftovers are never overwritten or deleted; readers see only committed
+    files.
+    """
+    spark = df.sparkSession
+    target = f"{sink}/batch_id={batch_id}"
+    if not readable(spark, target):
+        df.write.mode("errorifexists").parquet(f"{target}/attempt={uuid.uuid4().hex}")
+    return target
