@@ -280,21 +280,27 @@ def shingle(stems: Column, max_size: int = MAX_SHINGLE_SIZE) -> Column:
     """All one- to ``max_size``-word terms, by position then size.
 
     A null slot is written as ``_``; windows made only of nulls are skipped.
+    Window sizes are unrolled, so each term is one ``concat_ws`` over
+    elements of a gap-filled copy of the array, with no per-window slices.
     """
 
     def body(arr: Column) -> Column:
         n = F.size(arr)
 
-        def windows(i: Column) -> Column:
-            return F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(max_size), n - i)),
-                lambda k: F.when(
-                    F.exists(F.slice(arr, i + 1, k), lambda x: x.isNotNull()),
-                    F.array_join(F.slice(arr, i + 1, k), " ", GAP_TOKEN),
-                ),
-            )
-
-        grams = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), windows))
+        def windows(filled: Column, i: Column) -> Column:
+            out = []
+            present = None
+            for k in range(max_size):
+                slot = F.get(arr, i + k).isNotNull()
+                present = slot if present is None else present | slot
+                text = F.concat_ws(" ", *[F.get(filled, i + j) for j in range(k + 1)])
+                out.append(F.when((i + (k + 1) <= n) & present, text))
+            return F.array(*out)
+
+        grams = let(
+            F.transform(arr, lambda x: F.coalesce(x, F.lit(GAP_TOKEN))),
+            lambda filled: F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: windows(filled, i))),
+        )
         return F.when(n > 0, F.filter(grams, lambda t: t.isNotNull())).otherwise(
             F.array().cast("array<string>")
         )

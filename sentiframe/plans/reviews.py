@@ -36,8 +36,10 @@ def train_review_classifier(spark: SparkSession, data_dir: str, smoothing: float
 
 
 def _valid_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed = _keyed_reviews(spark, data_dir, "review_test")
-    return keyed.where(is_valid_label(F.col("sentiment"))).withColumn("label", parse_label(F.col("sentiment")))
+    """Keyed ``review_test`` rows with a valid label; invalid rows are dropped at the scan."""
+    rows = read_table(spark, data_dir, "review_test").where(is_valid_label(F.col("sentiment")))
+    keyed = spread(with_row_key(rows))
+    return keyed.withColumn("label", parse_label(F.col("sentiment")))
 
 
 # --- text analysis stages ---------------------------------------------------
