@@ -1,0 +1,72 @@
+"""SQL statements of what some review jobs return, for cross-checking them in DuckDB.
+
+Each constant runs over the tables registered as views under their own
+names and states the result of the job of the same name, independently of
+the Spark implementation.  Jobs that depend on the text analysis have no
+statement here; they are checked against a plain-Python version instead.
+"""
+
+# A label is valid when, with surrounding spaces and tabs removed, it is a plain
+# decimal number equal to 0 or 1.
+_TRIMMED = "regexp_replace(sentiment, '^[ \\t]+|[ \\t]+$', '', 'g')"
+_VALUE = (
+    f"CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    f"THEN TRY_CAST({_TRIMMED} AS DECIMAL(38, 18)) END"
+)
+_VALID = f"coalesce(({_VALUE}) IN (0, 1), false)"
+
+REPEATED_REVIEW_IDS_SQL = """
+SELECT id,
+       count(*) AS n_rows,
+       count(DISTINCT (id, sentiment, review, title_id, posted_at)) AS n_distinct
+FROM review_train
+GROUP BY id
+HAVING count(*) > 1
+"""
+
+VALIDATE_REVIEW_ROWS_SQL = f"""
+WITH rows AS (
+    SELECT 'review_train' AS source, id, sentiment, review FROM review_train
+    UNION ALL
+    SELECT 'review_test' AS source, id, sentiment, review FROM review_test
+), checked AS (
+    SELECT source, id, sentiment, review,
+           list_filter([
+               CASE WHEN NOT {_VALID} THEN 'invalid_label' END,
+               CASE WHEN review IS NULL OR NOT regexp_matches(review, '[^ \\t\\r\\n]')
+                    THEN 'missing_text' END
+           ], lambda x: x IS NOT NULL) AS problems
+    FROM rows
+)
+SELECT source, id, sentiment, review, problems FROM checked WHERE len(problems) > 0
+"""
+
+CLASS_PRIORS_SQL = f"""
+WITH labels AS (
+    SELECT CAST({_VALUE} AS DOUBLE) AS label FROM review_train WHERE {_VALID}
+), counts AS (
+    SELECT label, count(*) AS n_docs FROM labels GROUP BY label
+)
+SELECT label, n_docs,
+       ln((n_docs + 0.84::DOUBLE) / (sum(n_docs) OVER () + 1.68::DOUBLE)) AS log_prior
+FROM counts
+"""
+
+WRITE_REVIEW_TEXT_SQL = """
+SELECT id || chr(9) || regexp_replace(review, '\\r\\n|\\r|\\n', ' ', 'g') AS value
+FROM review_unlabeled
+WHERE review IS NOT NULL
+"""
+
+READ_REVIEW_TSV_SQL = """
+SELECT id, nullif(sentiment, '') AS sentiment, nullif(review, '') AS review
+FROM review_train
+"""
+
+BY_QUERY = {
+    "repeated_review_ids": REPEATED_REVIEW_IDS_SQL,
+    "validate_review_rows": VALIDATE_REVIEW_ROWS_SQL,
+    "class_priors": CLASS_PRIORS_SQL,
+    "write_review_text": WRITE_REVIEW_TEXT_SQL,
+    "read_review_tsv": READ_REVIEW_TSV_SQL,
+}
