@@ -413,3 +413,23 @@ def refresh_model_with_new_reviews(spark: SparkSession, data_dir: str) -> DataFr
     store.merge(spark, "review_train", corpus.training_rows(_reviews(spark, data_dir)))
     store.merge(spark, "review_test", corpus.training_rows(_reviews(spark, data_dir, "review_test")))
     return store.refit(spark).terms
+
+
+# --- reporting --------------------------------------------------------------------
+
+def title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewed title: unlabelled reviews scored and the share predicted positive.
+
+    Scores every ``review_unlabeled`` row with the ``review_train`` model and
+    groups by ``title_id``.  One title can hold a large share of all reviews;
+    the aggregation is partial on every partition before the shuffle, so that
+    title arrives at its reducer as one partial row per partition.
+    """
+    model = train_review_classifier(spark, data_dir).model
+    docs = _keyed_reviews(spark, data_dir, "review_unlabeled")
+    scored = scoring.predict_text(model, docs, "review", "_row", carry=("title_id",))
+    return scored.groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
+        F.avg("p_positive").alias("mean_p_positive"),
+    ).withColumn("share_positive", F.col("n_positive") / F.col("n_reviews"))
