@@ -166,7 +166,11 @@ def _drop(s: Column, n: int) -> Column:
 
 def _mark(t: Column) -> Column:
     marked = F.regexp_replace(F.regexp_replace(t, "^y", "Y"), "([aeiouy])y", "$1Y")
-    return F.when(F.length(t) < 3, F.concat(t, F.lit(_SHORT))).otherwise(marked)
+    return (
+        F.when(F.length(t) < 3, F.concat(t, F.lit(_SHORT)))
+        .when(t.contains("y"), marked)
+        .otherwise(t)
+    )
 
 
 def _step1a(s: Column) -> Column:
@@ -204,13 +208,24 @@ def _step1c(s: Column) -> Column:
 
 
 def _longest_suffix(s: Column, rules, condition) -> Column:
-    """Apply the rule of the longest matching suffix if its stem meets ``condition``."""
-    expr = None
+    """Apply the rule of the longest matching suffix if its stem meets ``condition``.
+
+    Rules are grouped by their last character, so a word is tested against
+    the few suffixes that can match it instead of the whole table.
+    """
+    groups: dict[str, list] = {}
     for suffix, replacement in sorted(rules, key=lambda r: -len(r[0])):
-        stem = _drop(s, len(suffix))
-        branch = F.when(condition(stem, suffix), F.concat(stem, F.lit(replacement))).otherwise(s)
-        expr = (F.when if expr is None else expr.when)(s.endswith(suffix), branch)
-    return expr.otherwise(s)
+        groups.setdefault(suffix[-1], []).append((suffix, replacement))
+    outer = None
+    for last, members in groups.items():
+        inner = None
+        for suffix, replacement in members:
+            stem = _drop(s, len(suffix))
+            branch = F.when(condition(stem, suffix), F.concat(stem, F.lit(replacement))).otherwise(s)
+            inner = (F.when if inner is None else inner.when)(s.endswith(suffix), branch)
+        inner = inner.otherwise(s)
+        outer = (F.when if outer is None else outer.when)(s.endswith(last), inner)
+    return outer.otherwise(s)
 
 
 def _m_gt_0(stem: Column, suffix: str) -> Column:
@@ -256,7 +271,8 @@ _STEM_STEPS = (
     lambda s: _longest_suffix(s, [(x, "") for x in _STEP4], _step4_condition),
     _step5,
     _step5b,
-    lambda s: plural_stem(_unmark(s)),
+    _unmark,
+    plural_stem,
 )
 
 

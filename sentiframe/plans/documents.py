@@ -6,7 +6,10 @@ column counts when it holds 0 or 1; other or null values are neither trained
 nor scored.  Both tables grow with the data, so the join is a shuffle join on
 ``doc_id`` (no side has a size bound to broadcast); only ``doc_id``, the text
 and the label cross the shuffle, and the text is analysed after the join, on
-the already distributed rows.
+the already distributed rows.  Both sides are hash-partitioned on ``doc_id``
+with an explicit partition count, so the join adds no exchange and adaptive
+execution does not merge the join's output into a few partitions: the text
+analysis after it is CPU-bound and needs every core.
 """
 
 from __future__ import annotations
@@ -23,11 +26,18 @@ from sentiframe.sources.tables import read_table, spread, with_row_key
 HOLDOUT_MODULUS = 5
 
 
+def by_doc_id(df: DataFrame) -> DataFrame:
+    """Hash-partition on ``doc_id`` into max(shuffle partitions, cores) partitions."""
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, "doc_id")
+
+
 def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """``doc_id, text, label`` (0.0/1.0) for documents with a valid ``label``."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = by_doc_id(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("_y"))
-    joined = docs.join(labels.where(F.col("_y").isin(0, 1)), "doc_id")
+    joined = docs.join(by_doc_id(labels.where(F.col("_y").isin(0, 1))), "doc_id")
     return joined.select("doc_id", "text", F.col("_y").cast("double").alias("label"))
 
 
@@ -78,8 +88,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> nb.NaiveBayesModel:
 
 def score_unlabeled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_model(spark, data_dir)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = read_table(spark, data_dir, "labels").select("doc_id")
+    docs = by_doc_id(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    labelled = by_doc_id(read_table(spark, data_dir, "labels").select("doc_id"))
     unlabelled = docs.join(labelled, "doc_id", "left_anti")
     scored = scoring.predict_text(model, unlabelled, "text", "doc_id")
     return scored.select("doc_id", "prediction", "p_positive", "margin")
