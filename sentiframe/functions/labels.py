@@ -28,3 +28,13 @@ def parse_label(raw: Column) -> Column:
 def is_valid_label(raw: Column) -> Column:
     """True when ``raw`` is a valid 0/1 label (never null)."""
     return F.coalesce(parse_label(raw).isNotNull(), F.lit(False))
+
+
+# The same rule as DuckDB SQL expressions over a ``sentiment`` column, for
+# stating label-dependent results in SQL.
+SQL_TRIMMED_LABEL = "regexp_replace(sentiment, '^[ \\t]+|[ \\t]+$', '', 'g')"
+SQL_LABEL_VALUE = (
+    f"CASE WHEN regexp_full_match({SQL_TRIMMED_LABEL}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    f"THEN TRY_CAST({SQL_TRIMMED_LABEL} AS DECIMAL(38, 18)) END"
+)
+SQL_VALID_LABEL = f"coalesce(({SQL_LABEL_VALUE}) IN (0, 1), false)"

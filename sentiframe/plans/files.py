@@ -30,6 +30,19 @@ from sentiframe.sources.tables import read_table, with_row_key
 
 LABEL_COLUMN = "sentiment"
 
+# DuckDB statements of what some jobs return, over the tables registered as views
+# under their own names; tests run them against the jobs of the same name.
+WRITE_REVIEW_TEXT_SQL = """
+SELECT id || chr(9) || regexp_replace(review, '\\r\\n|\\r|\\n', ' ', 'g') AS value
+FROM review_unlabeled
+WHERE review IS NOT NULL
+"""
+
+READ_REVIEW_TSV_SQL = """
+SELECT id, nullif(sentiment, '') AS sentiment, nullif(review, '') AS review
+FROM review_train
+"""
+
 
 def read_review_tsv(spark: SparkSession, path: str) -> DataFrame:
     """``id, sentiment, review`` of a labelled review file, by header name."""

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentiframe.functions.labels import is_valid_label, parse_label
-from sentiframe.functions.text import analyze, remove_stopwords, shingle, stem, stem_word, tokenize
+from sentiframe.functions.labels import SQL_LABEL_VALUE, SQL_VALID_LABEL, is_valid_label, parse_label
+from sentiframe.functions.text import (
+    analyze, remove_stopwords, shingle, stem, stem_word, term_counts, tokenize,
+)
 from sentiframe.operators import corpus, evaluation, features, model as nb, scoring
 from sentiframe.operators.approx import approximate_top_terms
 from sentiframe.sources.storage import materialize, new_folder
@@ -21,6 +23,45 @@ from sentiframe.sources.tables import REVIEW_TABLES, read_table, spread, with_ro
 
 SMOOTHING_SWEEP = (0.1, 0.5, 0.84, 1.0, 2.0)
 
+# DuckDB statements of what some jobs return, over the tables registered as views
+# under their own names; tests run them against the jobs of the same name.
+REPEATED_REVIEW_IDS_SQL = """
+SELECT id,
+       count(*) AS n_rows,
+       count(DISTINCT (id, sentiment, review, title_id, posted_at)) AS n_distinct
+FROM review_train
+GROUP BY id
+HAVING count(*) > 1
+"""
+
+VALIDATE_REVIEW_ROWS_SQL = f"""
+WITH rows AS (
+    SELECT 'review_train' AS source, id, sentiment, review FROM review_train
+    UNION ALL
+    SELECT 'review_test' AS source, id, sentiment, review FROM review_test
+), checked AS (
+    SELECT source, id, sentiment, review,
+           list_filter([
+               CASE WHEN NOT {SQL_VALID_LABEL} THEN 'invalid_label' END,
+               CASE WHEN review IS NULL OR NOT regexp_matches(review, '[^ \\t\\r\\n]')
+                    THEN 'missing_text' END
+           ], lambda x: x IS NOT NULL) AS problems
+    FROM rows
+)
+SELECT source, id, sentiment, review, problems FROM checked WHERE len(problems) > 0
+"""
+
+CLASS_PRIORS_SQL = f"""
+WITH labels AS (
+    SELECT CAST({SQL_LABEL_VALUE} AS DOUBLE) AS label FROM review_train WHERE {SQL_VALID_LABEL}
+), counts AS (
+    SELECT label, count(*) AS n_docs FROM labels GROUP BY label
+)
+SELECT label, n_docs,
+       ln((n_docs + 0.84::DOUBLE) / (sum(n_docs) OVER () + 1.68::DOUBLE)) AS log_prior
+FROM counts
+"""
+
 
 def _reviews(spark: SparkSession, data_dir: str, table: str = "review_train") -> DataFrame:
     return spread(read_table(spark, data_dir, table))
@@ -230,7 +271,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for t in REVIEW_TABLES:
         docs = _keyed_reviews(spark, data_dir, t).select("_row", analyze(F.col("review")).alias("terms"))
-        exploded = docs.select("_row", F.explode_outer(features_term_counts("terms")).alias("_tc"))
+        exploded = docs.select("_row", F.explode_outer(term_counts(F.col("terms"))).alias("_tc"))
         joined = exploded.join(F.broadcast(vocab), F.col("_tc.term") == F.col("term"), "left")
         per_doc = joined.groupBy("_row").agg(
             F.coalesce(F.sum("_tc.n"), F.lit(0)).alias("_all"),
@@ -246,12 +287,6 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def features_term_counts(col: str):
-    from sentiframe.functions.text import term_counts
-
-    return term_counts(F.col(col))
-
-
 # --- held-out scoring and evaluation ----------------------------------------
 
 def _holdout(spark: SparkSession, data_dir: str, carry=("id", "label"), attach=()) -> tuple[DataFrame, DataFrame]:

@@ -7,13 +7,8 @@ import duckdb
 import pytest
 
 from sentiframe.plans import files, reviews
-from sentiframe.plans.reference_sql import (
-    CLASS_PRIORS_SQL,
-    READ_REVIEW_TSV_SQL,
-    REPEATED_REVIEW_IDS_SQL,
-    VALIDATE_REVIEW_ROWS_SQL,
-    WRITE_REVIEW_TEXT_SQL,
-)
+from sentiframe.plans.files import READ_REVIEW_TSV_SQL, WRITE_REVIEW_TEXT_SQL
+from sentiframe.plans.reviews import CLASS_PRIORS_SQL, REPEATED_REVIEW_IDS_SQL, VALIDATE_REVIEW_ROWS_SQL
 from sentiframe.sources.review_files import write_review_file
 from sentiframe.sources.storage import new_folder
 from sentiframe.sources.tables import read_table
