@@ -468,3 +468,20 @@ def title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
         F.avg("p_positive").alias("mean_p_positive"),
     ).withColumn("share_positive", F.col("n_positive") / F.col("n_reviews"))
+
+
+def holdout_metrics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out confusion counts and areas per posting year of ``review_test``.
+
+    Rows without a posting time form the year-null group.  Shows whether the
+    model, fitted on all training years, holds up across years.
+    """
+    scored, _ = _holdout(spark, data_dir, carry=("id", "label", "posted_at"))
+    label, pred = F.col("label"), F.col("prediction")
+    counts = scored.groupBy(F.year("posted_at").alias("year")).agg(
+        F.count_if((label == 1.0) & (pred == 1.0)).alias("tp"),
+        F.count_if((label == 0.0) & (pred == 1.0)).alias("fp"),
+        F.count_if((label == 1.0) & (pred == 0.0)).alias("fn"),
+        F.count_if((label == 0.0) & (pred == 0.0)).alias("tn"),
+    )
+    return evaluation.with_areas(counts)
