@@ -66,8 +66,8 @@ WORD_PATTERN = (
 )
 
 # A final possessive: apostrophe (ASCII, right single quote or full-width)
-# followed by s or S.
-_POSSESSIVE = "['’＇][sS]$"
+# followed by s (the text is already lower-case).
+_POSSESSIVE = "['’＇]s$"
 
 # Characters whose ordinary lower-casing is not one-to-one: dotted capital I
 # (to "i") and capital sigma (to the non-final form).
@@ -97,9 +97,13 @@ def tokenize(text: Column) -> Column:
     """Words of ``text`` in order, possessives dropped, lower-cased.
 
     Null, empty or blank text gives an empty array.  A word longer than 255
-    characters becomes 255-character pieces.
+    characters becomes 255-character pieces.  The text is lower-cased once,
+    before splitting: after mapping the two characters whose lower case is not
+    one-to-one, lower-casing keeps every character's length and word-boundary
+    class, so it gives the same words as lower-casing each word.
     """
-    raw = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+    lowered = F.lower(F.translate(F.coalesce(text, F.lit("")), _ONE_TO_ONE_FROM, _ONE_TO_ONE_TO))
+    raw = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
     words = let(
         raw,
         lambda ws: F.when(
@@ -108,10 +112,7 @@ def tokenize(text: Column) -> Column:
         ).otherwise(ws),
     )
     return F.transform(
-        words,
-        lambda w: F.lower(
-            F.translate(F.regexp_replace(w, _POSSESSIVE, ""), _ONE_TO_ONE_FROM, _ONE_TO_ONE_TO)
-        ),
+        words, lambda w: F.when(w.endswith("s"), F.regexp_replace(w, _POSSESSIVE, "")).otherwise(w)
     )
 
 
