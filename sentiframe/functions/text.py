@@ -297,21 +297,26 @@ def shingle(stems: Column, max_size: int = MAX_SHINGLE_SIZE) -> Column:
     """All one- to ``max_size``-word terms, by position then size.
 
     A null slot is written as ``_``; windows made only of nulls are skipped.
-    Window sizes are unrolled, so each term is one ``concat_ws`` over
-    elements of a gap-filled copy of the array, with no per-window slices.
+    Each window is one ``concat`` over elements of a gap-filled copy of the
+    array; ``concat`` is null when the window runs past the end.  Only when
+    the text reads like a window of gaps (``_ _``, ``_ _ _``, ...) or is null
+    are the slots themselves checked, so the common path is a single concat.
     """
 
     def body(arr: Column) -> Column:
         n = F.size(arr)
 
         def windows(filled: Column, i: Column) -> Column:
-            out = []
-            present = None
-            for k in range(max_size):
-                slot = F.get(arr, i + k).isNotNull()
-                present = slot if present is None else present | slot
-                text = F.concat_ws(" ", *[F.get(filled, i + j) for j in range(k + 1)])
-                out.append(F.when((i + (k + 1) <= n) & present, text))
+            out = [F.get(arr, i)]
+            for k in range(2, max_size + 1):
+                parts = [F.get(filled, i)]
+                for j in range(1, k):
+                    parts += [F.lit(" "), F.get(filled, i + j)]
+                gaps = F.lit(" ".join([GAP_TOKEN] * k))
+                present = F.get(arr, i).isNotNull()
+                for j in range(1, k):
+                    present = present | F.get(arr, i + j).isNotNull()
+                out.append(F.coalesce(F.nullif(F.concat(*parts), gaps), F.when((i + k <= n) & present, gaps)))
             return F.array(*out)
 
         grams = let(

@@ -77,6 +77,11 @@ SHINGLES = [
       "_ _ good", "_ good", "good"]),
     ([None, None], []),
     ([], []),
+    # A slot holding "_" itself is a real term, unlike a gap.
+    ([None, "_"], ["_ _", "_"]),
+    (["_", None, None], ["_", "_ _", "_ _ _"]),
+    (["a", "b", "c", "d", "e"],
+     ["a", "a b", "a b c", "a b c d", "b", "b c", "b c d", "b c d e", "c", "c d", "c d e", "d", "d e", "e"]),
 ]
 
 
