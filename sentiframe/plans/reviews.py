@@ -9,6 +9,8 @@ label, repeats counted each time; held-out jobs score the rows of
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from sentiframe.functions.text import (
 )
 from sentiframe.operators import corpus, evaluation, features, model as nb, scoring
 from sentiframe.operators.approx import approximate_top_terms
+from sentiframe.operators.incremental import TermStatisticsStore
 from sentiframe.sources.storage import materialize, new_folder
 from sentiframe.sources.tables import REVIEW_TABLES, read_table, spread, with_row_key
 
@@ -398,8 +401,6 @@ def smoothing_sweep(spark: SparkSession, data_dir: str, alphas=SMOOTHING_SWEEP)
           for i in range(len(alphas)) for c in (0, 1)]
     )
     per_doc = materialize(sums, "sweep-sums")
-    import math
-
     rows = []
     for i, a in enumerate(alphas):
         lp0 = math.log((counts[0.0] + a) / (n + 2 * a))
@@ -442,8 +443,6 @@ def approx_vocabulary(spark: SparkSession, data_dir: str, size: int = features.V
 
 def refresh_model_with_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store term statistics from ``review_train``, merge ``review_test`` as a new batch, refit."""
-    from sentiframe.operators.incremental import TermStatisticsStore
-
     store = TermStatisticsStore(new_folder(spark, "term-store"))
     store.merge(spark, "review_train", corpus.training_rows(_reviews(spark, data_dir)))
     store.merge(spark, "review_test", corpus.training_rows(_reviews(spark, data_dir, "review_test")))
