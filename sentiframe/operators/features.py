@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiframe.functions.text import term_counts
+from sentiframe.sources.storage import materialize
 
 VOCABULARY_SIZE = 1 << 18
 
@@ -41,35 +42,85 @@ def class_counts(train: DataFrame, label_col: str = "label") -> dict[float, int]
     return counts
 
 
-def occurrence_cutoff(stats: DataFrame, size: int) -> int | None:
-    """Occurrence count of the ``size``-th most frequent term; None if fewer terms.
+def occurrence_cutoff(stats: DataFrame, size: int) -> tuple[int, int, int] | None:
+    """``(cutoff, n_above, n_tied)`` for the ``size``-th most frequent term; None if fewer terms.
 
-    Works on the histogram of occurrence counts, whose length is bounded by
-    sqrt(2 * total occurrences), so the single-partition window below stays
-    small whatever the corpus size.
+    ``cutoff`` is that term's occurrence count, ``n_above`` the number of terms
+    with more occurrences (fewer than ``size``) and ``n_tied`` the number with
+    exactly ``cutoff``.  Works on the histogram of occurrence counts, whose
+    length is bounded by sqrt(2 * total occurrences), so the single-partition
+    window below stays small whatever the corpus size.
     """
     hist = stats.groupBy("occurrences").agg(F.count(F.lit(1)).alias("n_terms"))
     running = F.sum("n_terms").over(
         Window.orderBy(F.desc("occurrences")).rowsBetween(Window.unboundedPreceding, 0)
     )
-    row = hist.withColumn("at_least", running).where(F.col("at_least") >= size).agg(
-        F.max("occurrences").alias("cutoff")
-    ).first()
-    return None if row is None or row["cutoff"] is None else int(row["cutoff"])
+    row = (
+        hist.withColumn("at_least", running)
+        .where(F.col("at_least") >= size)
+        .orderBy(F.desc("occurrences"))
+        .first()
+    )
+    if row is None:
+        return None
+    return int(row["occurrences"]), int(row["at_least"] - row["n_terms"]), int(row["n_terms"])
+
 
+def smallest_terms(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest ``term`` (code-point order), without a single-task merge.
 
-def select_vocabulary(stats: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    Rows are range-partitioned on ``term`` and written once (so the partition
+    of every row is fixed); per-partition counts (one row per partition) give
+    the partitions taken whole and the one boundary partition, inside which an
+    ordered top-k picks the rest.
+    """
+    spark = rows.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ranged = materialize(
+        rows.repartitionByRange(n, "term").withColumn("_part", F.spark_partition_id()), "term-ranges"
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).orderBy("_part").collect()
+    whole, taken, boundary = [], 0, None
+    for r in sizes:
+        if taken + r["n"] <= count:
+            whole.append(r["_part"])
+            taken += r["n"]
+        else:
+            boundary = r["_part"]
+            break
+    out = ranged.where(F.col("_part").isin(whole)) if whole else ranged.limit(0)
+    if boundary is not None and count > taken:
+        edge = ranged.where(F.col("_part") == boundary).orderBy("term").limit(count - taken)
+        out = out.unionByName(edge)
+    return out.drop("_part")
+
+
+def select_vocabulary(stats: DataFrame, size: int = VOCABULARY_SIZE, max_merge_rows: int | None = None) -> DataFrame:
     """The ``size`` most frequent terms, ties by term (code-point order), numbered by rank.
 
-    Keeps every column of ``stats`` and adds ``term_id`` (0-based rank).  Terms
-    below the cut-off count are filtered out before the ordered top-k, so the
-    final single-task merge sees about ``size`` rows, not the whole table.
+    Keeps every column of ``stats`` and adds ``term_id`` (0-based rank).  The
+    histogram cut-off splits the terms into those kept for sure (more
+    occurrences than the cut-off, fewer than ``size``) and those tied at the
+    cut-off, of which the smallest by term are kept.  A small tie group is
+    cut with an ordered top-k; one larger than ``max_merge_rows`` (default
+    4 x ``size``) is cut by range partitioning, so no task ever merges more
+    than a bounded number of rows.
     """
-    cutoff = occurrence_cutoff(stats, size)
-    candidates = stats if cutoff is None else stats.where(F.col("occurrences") >= cutoff)
-    order = [F.desc("occurrences"), F.asc("term")]
-    top = candidates.orderBy(*order).limit(size)
-    rank = F.row_number().over(Window.orderBy(*order)) - 1
+    limit = 4 * size if max_merge_rows is None else max_merge_rows
+    cut = occurrence_cutoff(stats, size)
+    if cut is None:
+        top = stats
+    else:
+        cutoff, n_above, n_tied = cut
+        above = stats.where(F.col("occurrences") > cutoff)
+        tied = stats.where(F.col("occurrences") == cutoff)
+        need = size - n_above
+        if n_tied <= limit:
+            chosen = tied.orderBy("term").limit(need)
+        else:
+            chosen = smallest_terms(tied, need)
+        top = above.unionByName(chosen)
+    rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), F.asc("term"))) - 1
     return top.withColumn("term_id", rank.cast("int"))
 
 

@@ -102,10 +102,12 @@ def test_vocabulary_cap_and_ties(spark):
     rows = [(1.0, ["a", "a", "a", "b", "c"]), (0.0, ["d", "c", "b", "d", "e", "g", "f"])]
     stats = features.term_statistics(spark.createDataFrame(rows, SCHEMA))
     for cap, expected in [(1, ["a"]), (2, ["a", "b"]), (3, ["a", "b", "c"]), (5, ["a", "b", "c", "d", "e"]),
-                          (7, list("abcdefg")), (100, list("abcdefg"))]:
-        got = features.select_vocabulary(stats, cap).orderBy("term_id").collect()
-        assert [r.term for r in got] == expected
-        assert [r.term_id for r in got] == list(range(len(expected)))
+                          (6, list("abcdef")), (7, list("abcdefg")), (100, list("abcdefg"))]:
+        # max_merge_rows=0 forces the range-partitioned cut of the tie group
+        for merge in (None, 0):
+            got = features.select_vocabulary(stats, cap, max_merge_rows=merge).orderBy("term_id").collect()
+            assert [r.term for r in got] == expected
+            assert [r.term_id for r in got] == list(range(len(expected)))
 
 
 METRICS = [

@@ -78,8 +78,9 @@ def test_vocabulary_cap_against_brute_force(spark, sf, train_rows):
     stats = features.term_statistics(corpus.training_rows(read_table(spark, sf, "review_train")))
     for cap in (1000, 50000):
         expected = sorted(occ, key=lambda t: (-occ[t], t))[:cap]
-        got = features.select_vocabulary(stats, cap).orderBy("term_id").collect()
-        assert [r.term for r in got] == expected
+        for merge in (None, 0):
+            got = features.select_vocabulary(stats, cap, max_merge_rows=merge).orderBy("term_id").collect()
+            assert [r.term for r in got] == expected
 
 
 def test_approx_vocabulary_bounds(spark, sf, train_rows):
