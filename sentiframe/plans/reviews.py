@@ -469,18 +469,33 @@ def title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("share_positive", F.col("n_positive") / F.col("n_reviews"))
 
 
-def holdout_metrics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out confusion counts and areas per posting year of ``review_test``.
-
-    Rows without a posting time form the year-null group.  Shows whether the
-    model, fitted on all training years, holds up across years.
-    """
-    scored, _ = _holdout(spark, data_dir, carry=("id", "label", "posted_at"))
+def _holdout_metrics_by(spark: SparkSession, data_dir: str, column: str, group) -> DataFrame:
+    scored, _ = _holdout(spark, data_dir, carry=("id", "label", column))
     label, pred = F.col("label"), F.col("prediction")
-    counts = scored.groupBy(F.year("posted_at").alias("year")).agg(
+    counts = scored.groupBy(group).agg(
         F.count_if((label == 1.0) & (pred == 1.0)).alias("tp"),
         F.count_if((label == 0.0) & (pred == 1.0)).alias("fp"),
         F.count_if((label == 1.0) & (pred == 0.0)).alias("fn"),
         F.count_if((label == 0.0) & (pred == 0.0)).alias("tn"),
     )
     return evaluation.with_areas(counts)
+
+
+def holdout_metrics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out confusion counts and areas per posting year of ``review_test``.
+
+    Rows without a posting time form the year-null group.  Shows whether the
+    model, fitted on all training years, holds up across years.
+    """
+    return _holdout_metrics_by(spark, data_dir, "posted_at", F.year("posted_at").alias("year"))
+
+
+def title_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out confusion counts and areas per reviewed title of ``review_test``.
+
+    One title may hold a large share of the reviews; its counts show whether it
+    dominates the overall areas.  The per-title counts are partial aggregates
+    on every partition before the shuffle, so that title never lands whole on
+    one task.
+    """
+    return _holdout_metrics_by(spark, data_dir, "title_id", F.col("title_id"))

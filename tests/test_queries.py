@@ -200,3 +200,11 @@ def test_toxicity_holdout_against_brute_force(spark, data_root):
         s0, s1 = bf.score(model, bf.analyze(docs[d]))
         assert got[d].label == y
         assert math.isclose(got[d].margin, s1 - s0, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_grouped_holdout_counts_add_up(spark, sf):
+    overall = reviews.confusion_counts(spark, sf).first()
+    for job in (reviews.holdout_metrics_by_year, reviews.title_holdout_metrics):
+        rows = job(spark, sf).collect()
+        for field in ("tp", "fp", "fn", "tn"):
+            assert sum(r[field] for r in rows) == overall[field]
