@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiframe.operators import corpus, features
+from sentiframe.operators import model as nb
 from sentiframe.plans import files, reviews
 from sentiframe.sources.review_files import write_review_file
 from sentiframe.sources.storage import new_folder
@@ -125,3 +126,11 @@ def test_statistics_stream_equals_batch(spark, sf):
     classes = {r.label: r.n_docs for r in statistics.read_class_counts(spark, sink).collect()}
     priors = {r.label: r.n_docs for r in reviews.class_priors(spark, sf).collect()}
     assert classes == priors
+    # The streamed statistics are enough to refit the model exactly.
+    refit = nb.fit_from_statistics(statistics.read_term_statistics(spark, sink), classes)
+    direct = {r.term: r for r in reviews.train_classifier(spark, sf).collect()}
+    got = {r.term: r for r in refit.terms.collect()}
+    assert got.keys() == direct.keys()
+    for term, r in direct.items():
+        assert got[term].term_id == r.term_id
+        assert math.isclose(got[term].theta_1, r.theta_1, rel_tol=1e-12)
