@@ -23,6 +23,7 @@ from sentiframe.operators.approx import approximate_top_terms
 from sentiframe.operators.incremental import TermStatisticsStore
 from sentiframe.sources.storage import materialize, new_folder
 from sentiframe.sources.tables import REVIEW_TABLES, read_table, spread, with_row_key
+from sentiframe.streaming.feed import QUIT_COMMAND, classify_lines
 
 SMOOTHING_SWEEP = (0.1, 0.5, 0.84, 1.0, 2.0)
 
@@ -499,3 +500,24 @@ def title_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     one task.
     """
     return _holdout_metrics_by(spark, data_dir, "title_id", F.col("title_id"))
+
+
+def feed_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of ``sent_at``: classified feed lines and the share labelled positive.
+
+    The lines are those the feed classifier scores (non-empty, not the quit
+    command, one per seq), scored with the ``review_train`` model; late lines
+    count on the day their sender stamped.
+    """
+    model = train_review_classifier(spark, data_dir).model
+    lines = (
+        read_table(spark, data_dir, "review_feed")
+        .where((F.col("text") != "") & (F.col("text") != QUIT_COMMAND))
+        .dropDuplicates(["seq"])
+    )
+    classified = classify_lines(model, lines)
+    return classified.groupBy(F.to_date("sent_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("label") == "positive").alias("n_positive"),
+        F.avg("p_positive").alias("mean_p_positive"),
+    ).withColumn("share_positive", F.col("n_positive") / F.col("n_lines"))

@@ -208,3 +208,11 @@ def test_grouped_holdout_counts_add_up(spark, sf):
         rows = job(spark, sf).collect()
         for field in ("tp", "fp", "fn", "tn"):
             assert sum(r[field] for r in rows) == overall[field]
+
+
+def test_feed_daily_sentiment_counts_each_line_once(spark, sf):
+    feed = read_table(spark, sf, "review_feed").collect()
+    expected = {r.seq for r in feed if r.text not in ("", "q")}
+    rows = reviews.feed_daily_sentiment(spark, sf).collect()
+    assert sum(r.n_lines for r in rows) == len(expected)
+    assert all(0 <= r.n_positive <= r.n_lines for r in rows)
