@@ -34,6 +34,8 @@ TOXIC_SAMPLE = 2_000
 UNLABELLED_SAMPLE = 5_000
 #: Most telling features kept.
 FEATURES = 2_000
+#: Standard errors by which a feature's shares must differ; less can be chance among so many features.
+MIN_CERTAINTY = 5
 GROUP_LENGTHS = (4, 5)
 EDGES = ".,;:!?\"'()[]"
 REMEMBERED = 400_000
@@ -98,8 +100,9 @@ def _telling(toxic: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     matched = np.where(other_names[place] == names, other_counts[place], 0)
     share, other_share = counts / len(toxic), matched / len(others)
     spread_ = np.sqrt(share * (1 - share) / len(toxic) + (other_share + 1 / len(others)) / len(others))
-    best = np.argsort(-np.abs(share - other_share) / spread_, kind="stable")[:FEATURES]
-    return np.sort(names[best])
+    certainty = np.abs(share - other_share) / spread_
+    best = np.argsort(-certainty, kind="stable")[:FEATURES]
+    return np.sort(names[best[certainty[best] > MIN_CERTAINTY]])
 
 
 def _matrix(sets: list[np.ndarray], features: np.ndarray) -> np.ndarray:
