@@ -34,8 +34,8 @@ TOXIC_SAMPLE = 2_000
 UNLABELLED_SAMPLE = 5_000
 #: Most telling features kept.
 FEATURES = 2_000
-#: Standard errors by which a feature's shares must differ; less can be chance among so many features.
-MIN_CERTAINTY = 5
+#: Pull of the weights towards zero.
+SHRINKAGE = 3e-4
 GROUP_LENGTHS = (4, 5)
 EDGES = ".,;:!?\"'()[]"
 REMEMBERED = 400_000
@@ -100,9 +100,8 @@ def _telling(toxic: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     matched = np.where(other_names[place] == names, other_counts[place], 0)
     share, other_share = counts / len(toxic), matched / len(others)
     spread_ = np.sqrt(share * (1 - share) / len(toxic) + (other_share + 1 / len(others)) / len(others))
-    certainty = np.abs(share - other_share) / spread_
-    best = np.argsort(-certainty, kind="stable")[:FEATURES]
-    return np.sort(names[best[certainty[best] > MIN_CERTAINTY]])
+    best = np.argsort(-np.abs(share - other_share) / spread_, kind="stable")[:FEATURES]
+    return np.sort(names[best])
 
 
 def _matrix(sets: list[np.ndarray], features: np.ndarray) -> np.ndarray:
@@ -118,6 +117,7 @@ def fit(toxic: list[np.ndarray], others: list[np.ndarray], prior: float, steps:
     prior = min(max(prior, 0.001), 0.999)
     weights, mean, square = np.zeros(p.shape[1] + 1), 0.0, 0.0
     weights[-1] = np.log(prior / (1 - prior))
+    late = np.zeros_like(weights)  # sum over the second half of the steps, which evens out their back and forth
     for step in range(1, steps + 1):
         slim = weights[:-1].astype(np.float32)
         score_p, score_u = p @ slim + weights[-1], u @ slim + weights[-1]
@@ -129,10 +129,12 @@ def fit(toxic: list[np.ndarray], others: list[np.ndarray], prior: float, steps:
             pull_p, push_p, push_u = 0 * pull_p, -push_p, -push_u
         on_p = pull_p + push_p
         slope = np.append(on_p.astype(np.float32) @ p + push_u.astype(np.float32) @ u, on_p.sum() + push_u.sum())
-        slope[:-1] += 1e-4 * weights[:-1]
+        slope[:-1] += SHRINKAGE * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights = weights - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Model(features, weights[:-1], float(weights[-1]))
+        late += weights * (2 * step > steps)
+    late /= steps - steps // 2
+    return Model(features, late[:-1], float(late[-1]))
 
 
 def _score(batches: Iterable[pd.DataFrame], model: Model) -> Iterator[pd.DataFrame]:
