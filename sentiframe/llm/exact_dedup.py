@@ -13,6 +13,7 @@ table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -42,8 +43,8 @@ def text_digest(text: Column) -> Column:
 def fingerprints(docs: DataFrame, digest: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (digest, doc_id, n_chars, locator); ``locator`` names the file when the rows come from files."""
     return docs.select(
-        digest.alias("digest"),
-        F.col(doc_id).alias("doc_id"),
+        digest.cast("string").alias("digest"),
+        F.col(doc_id).cast("long").alias("doc_id"),
         F.length(F.coalesce(F.col(text), F.lit(""))).alias("n_chars"),
         F.input_file_name().alias("locator"),
     )
@@ -60,8 +61,8 @@ def disk_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(STATE_SETTING, before)
 
 
-def register(spark: SparkSession, landed: str, store: str) -> None:
-    """Take all new fingerprint files under ``landed`` into the state kept under ``store``.
+def register(spark: SparkSession, store: str) -> None:
+    """Take the fingerprint files that are new in ``store`` into the state kept there.
 
     The state holds, per digest, the document that stays and the number of
     copies.  A batch that is written twice after a failure does no harm,
@@ -69,10 +70,11 @@ def register(spark: SparkSession, landed: str, store: str) -> None:
     """
     best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"), "doc_id", "locator"))
     rows = (
-        spark.readStream.schema(spark.read.parquet(landed).schema)
+        spark.readStream.schema("digest string, doc_id long, n_chars int, locator string")
+        .option("recursiveFileLookup", "true")
         .option("maxFileAge", "36500d")
         .option("maxBytesPerTrigger", BATCH_BYTES)
-        .parquet(landed)
+        .parquet(f"{store}/fingerprints")
     )
     counted = rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
     with disk_state(spark):
@@ -113,15 +115,17 @@ def exact_duplicates(
     """One row per document: digest, keep_id, group_size and whether it stays.
 
     ``store`` is a shared folder whose state earlier runs filled; without one
-    the state starts empty.
+    the state starts empty.  The texts of ``docs`` are compared with each other
+    in full; documents of earlier runs, whose texts are not at hand, are matched
+    by their digest, and their locators tell where to find them.
     """
     spark = docs.sparkSession
-    key = text_digest(F.col(text)) if digest is None else digest
-    landed = new_folder(spark, "fingerprints")
+    key = text_digest(F.col(text)) if digest is None else digest.cast("string")
+    store = store or new_folder(spark, "digests")
+    landed = f"{store}/fingerprints/{uuid.uuid4().hex}"
     fingerprints(docs, key, doc_id, text).write.parquet(landed)
     prints = spark.read.parquet(landed)
-    store = store or new_folder(spark, "digests")
-    register(spark, landed, store)
+    register(spark, store)
     entries = read_register(spark, store)
     joined = prints.join(entries.drop("locator"), "digest")
 
