@@ -39,9 +39,13 @@ GAP_TOKEN = "_"
 # follows; connector punctuation such as "_" joins anything.  Letters and
 # digits join directly ("a1").  Possessive quantifiers keep the regex engine
 # from recursing on very long words.
-_NO_SPACE_SCRIPTS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+# Katakana includes the prolonged sound mark, voiced sound marks and repeat marks.
+_KATAKANA = r"\p{IsKatakana}\u3031-\u3035\u309b\u309c\u30a0\u30fc\uff70"
+_NO_SPACE_SCRIPTS = r"\p{IsHan}\p{IsHiragana}" + _KATAKANA
+# Marks and format characters (soft hyphen, joiners) continue a word; the zero-width space ends it.
+_EXTEND = r"[\p{M}\p{Cf}&&[^\u200b]]"
 _LETTER = r"[\p{L}&&[^" + _NO_SPACE_SCRIPTS + r"]]"
-_LETTER_OR_MARK = r"[\p{L}\p{M}&&[^" + _NO_SPACE_SCRIPTS + r"]]"
+_LETTER_OR_MARK = r"[\p{L}\p{M}\p{Cf}&&[^\u200b" + _NO_SPACE_SCRIPTS + r"]]"
 # UAX #29 MidLetter, MidNumLet and Single_Quote characters: ' . : and the
 # middle dots, quotation marks, one-dot leader, hyphenation point and their
 # small and full-width forms.
@@ -58,11 +62,12 @@ _MID_NUMBER = (
 )
 _CONNECTOR = r"\p{Pc}"
 _LETTER_RUN = _LETTER + _LETTER_OR_MARK + "*+(?:" + _MID_LETTER + _LETTER + _LETTER_OR_MARK + "*+)*+"
-_DIGIT_RUN = r"\p{Nd}[\p{Nd}\p{M}]*+(?:" + _MID_NUMBER + r"\p{Nd}[\p{Nd}\p{M}]*+)*+"
+_DIGIT = r"\p{Nd}[\p{Nd}\p{M}\p{Cf}&&[^\u200b]]*+"
+_DIGIT_RUN = _DIGIT + "(?:" + _MID_NUMBER + _DIGIT + ")*+"
 WORD_PATTERN = (
     "(?:" + _CONNECTOR + "*+(?:" + _LETTER_RUN + "|" + _DIGIT_RUN + ")" + _CONNECTOR + "*+)++"
-    + r"|\p{IsKatakana}[\p{IsKatakana}\p{M}]*+"
-    + r"|[\p{IsHan}\p{IsHiragana}]\p{M}*+"
+    + "|[" + _KATAKANA + "](?:[" + _KATAKANA + "]|" + _EXTEND + ")*+"
+    + r"|[\p{IsHan}\p{IsHiragana}]" + _EXTEND + "*+"
 )
 
 # A final possessive: apostrophe (ASCII, right single quote or full-width)

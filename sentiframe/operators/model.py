@@ -78,7 +78,7 @@ def class_table(spark: SparkSession, counts: dict[float, int], smoothing: float)
 
 def vocabulary_with_idf(stats: DataFrame, counts: dict[float, int], size: int = VOCABULARY_SIZE) -> DataFrame:
     """Vocabulary rows (with ``df_0``, ``df_1``) plus ``idf``, written to storage."""
-    n = counts[0.0] + counts[1.0]
+    n = sum(counts.values())
     vocab = select_vocabulary(stats, size)
     vocab = vocab.withColumn("idf", F.log(F.lit(float(n + 1)) / (F.col("df") + F.lit(1.0))))
     return materialize(vocab, "vocabulary")
@@ -135,6 +135,22 @@ class TrainingSummary:
     model: NaiveBayesModel
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    statistics: DataFrame
+    vocabulary: DataFrame
+    counts: dict
+
+
+def fit_vocabulary(
+    train: DataFrame, label_col: str = "label", terms_col: str = "terms", vocabulary_size: int = VOCABULARY_SIZE
+) -> Vocabulary:
+    """Term statistics and vocabulary with IDF; a class may be absent."""
+    counts = {0.0: 0, 1.0: 0} | class_counts(train, label_col)
+    stats = materialize(term_statistics(train, label_col, terms_col), "term-statistics")
+    return Vocabulary(stats, vocabulary_with_idf(stats, counts, vocabulary_size), counts)
+
+
 def fit(
     train: DataFrame,
     label_col: str = "label",

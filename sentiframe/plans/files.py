@@ -8,6 +8,8 @@ classes) that scoring reads back without refitting.
 
 from __future__ import annotations
 
+import warnings
+
 import time
 import uuid
 
@@ -122,6 +124,7 @@ def evaluate_file(spark: SparkSession, model: nb.NaiveBayesModel, name: str, pat
     """One evaluation row for a file; a file without a label column is refused."""
     raw = read_review_file(spark, path)
     if LABEL_COLUMN not in raw.columns:
+        warnings.warn(f"file {name} is not evaluated: it has no column {LABEL_COLUMN}", stacklevel=2)
         return (name, False, None, None, None, None)
     report = evaluate_rows(model, raw.select("id", LABEL_COLUMN, "review")).first()
     return (name, True, report["n_scored"], report["n_excluded"], report["pr_percent"], report["roc_percent"])

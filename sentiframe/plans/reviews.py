@@ -175,23 +175,25 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_statistics(corpus.training_rows(_reviews(spark, data_dir)))
 
 
+def review_vocabulary(spark: SparkSession, data_dir: str) -> nb.Vocabulary:
+    return nb.fit_vocabulary(corpus.training_rows(_reviews(spark, data_dir)))
+
+
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = train_review_classifier(spark, data_dir)
+    fitted = review_vocabulary(spark, data_dir)
     return fitted.vocabulary.select("term", "term_id", "occurrences")
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = train_review_classifier(spark, data_dir)
+    fitted = review_vocabulary(spark, data_dir)
     return fitted.vocabulary.select("term", "term_id", "df", "idf")
 
 
 def _training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``_row, id, sentiment, term_ids, weights`` for every valid training row."""
-    fitted = train_review_classifier(spark, data_dir)
+    fitted = review_vocabulary(spark, data_dir)
     rows = corpus.training_rows(_keyed_reviews(spark, data_dir, "review_train"), keep=("_row", "id"))
     vocab = fitted.vocabulary.select("term", "term_id", "idf")
-    if fitted.model.broadcastable:
-        vocab = F.broadcast(vocab)
     exploded = rows.select(
         "_row", "id", "label", F.explode_outer(F.array_distinct("terms")).alias("term")
     )
@@ -239,7 +241,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = train_review_classifier(spark, data_dir)
+    fitted = review_vocabulary(spark, data_dir)
     counts = fitted.counts
     n = counts[0.0] + counts[1.0]
     vocab = fitted.vocabulary.agg(
@@ -271,12 +273,12 @@ def indicative_terms(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocab = train_review_classifier(spark, data_dir).vocabulary.select("term", F.lit(True).alias("_known"))
+    vocab = review_vocabulary(spark, data_dir).vocabulary.select("term", F.lit(True).alias("_known"))
     parts = []
     for t in REVIEW_TABLES:
         docs = _keyed_reviews(spark, data_dir, t).select("_row", analyze(F.col("review")).alias("terms"))
         exploded = docs.select("_row", F.explode_outer(term_counts(F.col("terms"))).alias("_tc"))
-        joined = exploded.join(F.broadcast(vocab), F.col("_tc.term") == F.col("term"), "left")
+        joined = exploded.join(vocab, F.col("_tc.term") == F.col("term"), "left")
         per_doc = joined.groupBy("_row").agg(
             F.coalesce(F.sum("_tc.n"), F.lit(0)).alias("_all"),
             F.coalesce(F.sum(F.when(F.col("_known"), F.col("_tc.n"))), F.lit(0)).alias("_known_n"),

@@ -13,6 +13,8 @@ written as many parts is read in parallel.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,30 @@ READ_OPTIONS = {**_COMMON, "multiLine": "true", "inferSchema": "false", "mode":
 WRITE_OPTIONS = {**_COMMON, "quoteAll": "true"}
 
 
-def read_review_file(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of the file as strings, named by its header."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The part files of ``path``, grouped by their header line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [row["files"] for row in groups.collect()]
+
+
+def read_review_file(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
+    """All columns of the file as strings, named by its header.
+
+    The parts of a folder may have their columns in different orders; columns
+    that a part lacks are null there.  ``escape`` is the character that stands
+    before a quote inside a quoted value: another quote, or a backslash.
+    """
+    reader = spark.read.options(**{**READ_OPTIONS, "escape": escape})
+    whole = reader.csv(path)
+    groups = _files_by_header(spark, path) if len(whole.inputFiles()) > 1 else []
+    if len(groups) < 2:
+        return whole
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [reader.csv(files) for files in groups])
 
 
 def read_columns(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:

@@ -12,8 +12,11 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_FOLDER = "sentiframe"
+#: Read option for file streams: a file is taken however old it is when it arrives.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -50,16 +53,29 @@ def readable(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> str:
+def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``sink/batch_id=<id>`` exactly once.
 
-    A replayed batch finds its committed output and writes nothing.  Each
-    attempt writes into its own ``attempt=`` folder, so a crashed attempt's
-    leftovers are never overwritten or deleted; readers see only committed
-    files.
+    Each attempt writes into its own ``attempt=`` folder.  Only when all its
+    files are there is the attempt entered among the commit records beside the
+    sink, in one small file.  A batch that died half written is therefore
+    written anew, and readers never see its leftovers.
     """
     spark = df.sparkSession
-    target = f"{sink}/batch_id={batch_id}"
-    if not readable(spark, target):
-        df.write.mode("errorifexists").parquet(f"{target}/attempt={uuid.uuid4().hex}")
-    return target
+    if batch_committed(spark, sink, batch_id):
+        return
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+    record = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+    record.coalesce(1).write.mode("append").parquet(f"{sink}-commits")
+
+
+def batch_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
+    commits = f"{sink}-commits"
+    return readable(spark, commits) and not spark.read.parquet(commits).where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def read_batches(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows of all committed micro-batches, with their ``batch_id``."""
+    commits = spark.read.parquet(f"{sink}-commits").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(sink).join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sentiframe.operators import model as nb
 from sentiframe.plans.files import EVALUATION_SCHEMA, evaluate_file
-from sentiframe.sources.storage import readable, write_batch_once
+from sentiframe.sources.storage import ANY_AGE, batch_committed, read_batches, write_batch_once
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,14 +32,13 @@ def start_file_evaluation(
     spark: SparkSession, model: nb.NaiveBayesModel, watch_dir: str, sink: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     paths = reader.load(watch_dir).select("path")
 
     def evaluate_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink}/batch_id={batch_id}"
-        if readable(batch.sparkSession, target):
+        if batch_committed(batch.sparkSession, sink, batch_id):
             return
         new = sorted(r["path"] for r in batch.select("path").collect())
         rows = [evaluate_file(batch.sparkSession, model, file_name(p), p) for p in new]
@@ -52,4 +51,4 @@ def start_file_evaluation(
 
 
 def read_evaluations(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*[c.split()[0] for c in EVALUATION_SCHEMA.split(", ")])
+    return read_batches(spark, sink).select(*[c.split()[0] for c in EVALUATION_SCHEMA.split(", ")])

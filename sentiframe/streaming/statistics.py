@@ -13,19 +13,19 @@ vocabularies use the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentiframe.functions.labels import is_valid_label, parse_label
 from sentiframe.functions.text import analyze, term_counts
-from sentiframe.sources.storage import write_batch_once
+from sentiframe.sources.storage import ANY_AGE, read_batches, write_batch_once
 
 REVIEW_SCHEMA = "id string, sentiment string, review string, title_id bigint, posted_at timestamp_ntz"
 
 
 def review_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(REVIEW_SCHEMA)
+    reader = spark.readStream.schema(REVIEW_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_path)
@@ -74,9 +74,9 @@ def start_statistics_stream(
 
 
 def _latest(spark: SparkSession, sink: str, kind: str) -> DataFrame:
-    updates = spark.read.parquet(sink).where(F.col("kind") == kind)
-    newest = Window.partitionBy("key").orderBy(F.desc("batch_id"))
-    return updates.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+    updates = read_batches(spark, sink).where(F.col("kind") == kind)
+    newest = F.max_by(F.struct("occurrences", "df", "df_0", "df_1"), "batch_id").alias("s")
+    return updates.groupBy("key").agg(newest).select("key", "s.*")
 
 
 def read_term_statistics(spark: SparkSession, sink: str) -> DataFrame:

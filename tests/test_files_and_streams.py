@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from sentiframe.operators import corpus, features
 from sentiframe.operators import model as nb
 from sentiframe.plans import files, reviews
+from sentiframe.sources import review_files, storage
 from sentiframe.sources.review_files import write_review_file
 from sentiframe.sources.storage import new_folder
 from sentiframe.sources.tables import read_table
@@ -134,3 +136,49 @@ def test_statistics_stream_equals_batch(spark, sf):
     for term, r in direct.items():
         assert got[term].term_id == r.term_id
         assert math.isclose(got[term].theta_1, r.theta_1, rel_tol=1e-12)
+
+
+def _feed(spark, folder, rows, days_old=0):
+    """Land made-up feed lines in a watched folder as files of a given age."""
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    spark.createDataFrame(rows, "seq bigint, text string").select(
+        "seq", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz").alias("sent_at"), "text"
+    ).coalesce(1).write.mode("append").parquet(folder)
+    past = time.time() - days_old * 86400
+    for name in set(os.listdir(folder)) - before:
+        os.utime(os.path.join(folder, name), (past, past))
+
+
+def test_feed_takes_old_files_and_scores_late_redeliveries_once(spark, tmp_path):
+    train = spark.createDataFrame([(0.0, ["bad"]), (1.0, ["good"])], "label double, terms array<string>")
+    model = nb.fit(train).model
+    watched, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "state"))
+    for rows, age in (([(1, "good"), (2, "bad")], 0), ([(3, "good")], 2), ([(4, "bad")], 10), ([(2, "bad")], 0)):
+        _feed(spark, watched, rows, age)
+        feed.start_classify_stream(spark, model, watched, sink, checkpoint).awaitTermination()
+    assert sorted(r.seq for r in feed.read_classified(spark, sink).collect()) == [1, 2, 3, 4]
+    assert {r.label: r.n for r in feed.read_class_counts(spark, sink).collect()} == {"positive": 2, "negative": 2}
+
+
+def test_half_written_batch_is_written_anew(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    rows = spark.range(100)
+    rows.where("id < 25").write.parquet(f"{sink}/batch_id=0/attempt=dead")
+    storage.write_batch_once(rows, sink, 0)
+    storage.write_batch_once(rows, sink, 0)
+    assert storage.read_batches(spark, sink).count() == 100
+
+
+def test_parts_with_different_column_orders(spark, tmp_path):
+    folder = str(tmp_path / "parts")
+    review_files.write_review_file(spark.createDataFrame([("a1", "1", "first")], "id string, sentiment string, review string"), folder)
+    other = spark.createDataFrame([("x", "second\nline", "b1", "0")], "extra string, review string, id string, sentiment string")
+    other.write.options(**review_files.WRITE_OPTIONS).mode("append").csv(folder)
+    rows = review_files.read_columns(spark, folder, ("id", "sentiment", "review")).collect()
+    assert sorted(map(tuple, rows)) == [("a1", "1", "first"), ("b1", "0", "second\nline")]
+
+
+def test_backslash_before_quotes(spark, tmp_path):
+    path = tmp_path / "escaped.tsv"
+    path.write_text('id\treview\n1\t"say \\"x\\"\tthen tab"\n')
+    assert review_files.read_review_file(spark, str(path), escape="\\").first()["review"] == 'say "x"\tthen tab'

@@ -149,3 +149,9 @@ def test_ranking_auc_counts_ties_half(spark):
     # pairs: (2>1), (2>0), (1=1 -> 0.5), (1>0)  => 3.5 / 4
     assert math.isclose(evaluation.ranking_auc(scored), 0.875)
     assert evaluation.ranking_auc(scored.where("label = 1")) is None
+
+
+def test_vocabulary_needs_no_second_class(spark):
+    fitted = nb.fit_vocabulary(spark.createDataFrame([(1.0, ["a", "b"]), (1.0, ["b"])], SCHEMA))
+    assert [(r.term, r.df) for r in fitted.vocabulary.orderBy("term_id").collect()] == [("b", 2), ("a", 1)]
+    assert fitted.counts == {0.0: 0, 1.0: 2}

@@ -130,3 +130,10 @@ LABELS = [
 @pytest.mark.parametrize("raw,expected", LABELS)
 def test_parse_label(spark, raw, expected):
     assert _one(spark, parse_label, raw) == expected
+
+
+def test_katakana_and_format_characters(spark):
+    texts = ["スーパー ストーリー", "soft\u00adhyphen", "a\u200db", "zero\u200bwidth"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(T.tokenize(F.col("t"))).collect()]
+    assert got == [["スーパー", "ストーリー"], ["soft\u00adhyphen"], ["a\u200db"], ["zero", "width"]]
