@@ -55,36 +55,45 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
+        self.line_break = self._encode("\n")
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> bytes:
+        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoded[0].ids).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words without line breaks in one call, one word per line."""
+        encoded = self._encode("\n".join(words))
+        breaks = np.flatnonzero(np.frombuffer(encoded, "<u4") == np.frombuffer(self.line_break, "<u4")) * 4
+        ends = [*breaks.tolist(), len(encoded)]
+        return [encoded[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
 
     def _learn(self, words: set[str]) -> None:
         known, parts = self.known, {}
-        for word in words:
+        known["\n"] = self.line_break
+        for word in words - {"\n"}:
             stem = word.rstrip(".,")
             parts[word] = (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, "")
-        new = [part for part in {part for pair in parts.values() for part in pair} if part not in known]
-        known.update(zip(new, self._encode(new)))
-        known.update((word, known[stem] + known[stops]) for word, (stem, stops) in parts.items())
+        new = [part for part in {part for pair in parts.values() for part in pair} if part and part not in known]
+        if new:
+            known.update(zip(new, self._encode_words(new), strict=True))
+        known.update((word, known[stem] + known[stops]) for word, (stem, stops) in parts.items() if stops)
 
     def __call__(self, text: str) -> bytes:
-        words: list[str] = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            words.append(first)
-            words += [" " + word for word in rest]
-            words.append("\n")
-        words.pop()
-        distinct = set(words)
-        if not distinct.isdisjoint(("", " ")) or OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        if not distinct <= self.known.keys():
+        if "\0" in text:
+            return self._encode(text)
+        words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            self._learn(distinct.difference(self.known))
-        return b"".join([self.known[word] for word in words])
+        new = set(words).difference(self.known)
+        if not new.isdisjoint(("", " ")) or any(map(OTHER_SPACE.search, new)):
+            return self._encode(text)
+        self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
