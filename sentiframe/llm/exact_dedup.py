@@ -23,8 +23,13 @@ from pyspark.sql import functions as F
 from sentiframe.sources.storage import materialize, new_folder
 from sentiframe.sources.tables import read_table, spread
 
-STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies in RocksDB.  A run takes few, large batches, so executors close each
+#: store after its batch instead of holding all of them open on their disks.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 #: Fingerprints taken into the state per micro-batch.
 BATCH_BYTES = 64 << 30
 #: Parts into which the rows of one digest are dealt while texts are fetched.
@@ -53,12 +58,14 @@ def fingerprints(docs: DataFrame, digest: Column, doc_id: str = "doc_id", text:
 @contextmanager
 def disk_state(spark: SparkSession) -> Iterator[None]:
     """Let streams started inside keep their state in RocksDB."""
-    before = spark.conf.get(STATE_SETTING)
-    spark.conf.set(STATE_SETTING, ROCKSDB)
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def register(spark: SparkSession, store: str) -> None:
