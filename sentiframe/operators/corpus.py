@@ -81,16 +81,14 @@ def review_problems(df: DataFrame, text_col: str = "review", label_col: str = "s
 def repeated_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Ids found on two or more rows, with row and distinct-row counts.
 
-    Distinct rows are counted by hashing all columns (nulls equal to nulls)
-    within the id group; one aggregation, partial before the shuffle.
+    Distinct rows compare all columns, nulls equal to nulls.  The repeated ids
+    come from the id column alone, so other rows' texts are never grouped.
     """
-    cols = [c for c in df.columns]
-    row_sig = F.struct(*[F.col(c) for c in cols])
+    repeated = df.groupBy(F.col(id_col).alias("_id")).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    rows = df.join(repeated, F.col(id_col).eqNullSafe(F.col("_id")))
     return (
-        df.groupBy(id_col)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(row_sig).alias("n_distinct"))
-        .where(F.col("n_rows") > 1)
-        .select(F.col(id_col).alias("id"), "n_rows", "n_distinct")
+        rows.groupBy("_id", "n_rows").agg(F.count_distinct(F.struct(*df.columns)).alias("n_distinct"))
+        .select(F.col("_id").alias("id"), "n_rows", "n_distinct")
     )
 
 

@@ -71,7 +71,7 @@ def _reviews(spark: SparkSession, data_dir: str, table: str = "review_train") ->
     return spread(read_table(spark, data_dir, table))
 
 
-def _keyed_reviews(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def keyed_reviews(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(with_row_key(read_table(spark, data_dir, table)))
 
 
@@ -80,7 +80,7 @@ def train_review_classifier(spark: SparkSession, data_dir: str, smoothing: float
     return nb.fit(corpus.training_rows(_reviews(spark, data_dir)), smoothing=smoothing)
 
 
-def _valid_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed ``review_test`` rows with a valid label; invalid rows are dropped at the scan."""
     rows = read_table(spark, data_dir, "review_test").where(is_valid_label(F.col("sentiment")))
     keyed = spread(with_row_key(rows))
@@ -192,7 +192,7 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def _training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``_row, id, sentiment, term_ids, weights`` for every valid training row."""
     fitted = review_vocabulary(spark, data_dir)
-    rows = corpus.training_rows(_keyed_reviews(spark, data_dir, "review_train"), keep=("_row", "id"))
+    rows = corpus.training_rows(keyed_reviews(spark, data_dir, "review_train"), keep=("_row", "id"))
     vocab = fitted.vocabulary.select("term", "term_id", "idf")
     exploded = rows.select(
         "_row", "id", "label", F.explode_outer(F.array_distinct("terms")).alias("term")
@@ -276,7 +276,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = review_vocabulary(spark, data_dir).vocabulary.select("term", F.lit(True).alias("_known"))
     parts = []
     for t in REVIEW_TABLES:
-        docs = _keyed_reviews(spark, data_dir, t).select("_row", analyze(F.col("review")).alias("terms"))
+        docs = keyed_reviews(spark, data_dir, t).select("_row", analyze(F.col("review")).alias("terms"))
         exploded = docs.select("_row", F.explode_outer(term_counts(F.col("terms"))).alias("_tc"))
         joined = exploded.join(vocab, F.col("_tc.term") == F.col("term"), "left")
         per_doc = joined.groupBy("_row").agg(
@@ -297,7 +297,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout(spark: SparkSession, data_dir: str, carry=("id", "label"), attach=()) -> tuple[DataFrame, DataFrame]:
     fitted = train_review_classifier(spark, data_dir)
-    test = _valid_test(spark, data_dir)
+    test = valid_test_rows(spark, data_dir)
     scored = scoring.predict_text(fitted.model, test, "review", "_row", carry=carry, attach=attach)
     return scored, read_table(spark, data_dir, "review_test")
 
@@ -360,7 +360,7 @@ def area_under_roc_by_probability(spark: SparkSession, data_dir: str) -> DataFra
 
 def classify_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = train_review_classifier(spark, data_dir)
-    docs = _keyed_reviews(spark, data_dir, "review_unlabeled")
+    docs = keyed_reviews(spark, data_dir, "review_unlabeled")
     scored = scoring.predict_text(fitted.model, docs, "review", "_row", carry=("id",))
     return scored.select("id", *label_columns())
 
@@ -397,7 +397,7 @@ def smoothing_sweep(spark: SparkSession, data_dir: str, alphas=SMOOTHING_SWEEP)
     weight_table = vocab.select(*weights)
     if fitted.model.broadcastable:
         weight_table = F.broadcast(weight_table)
-    test = _valid_test(spark, data_dir).select("_row", "label", analyze(F.col("review")).alias("terms"))
+    test = valid_test_rows(spark, data_dir).select("_row", "label", analyze(F.col("review")).alias("terms"))
     exploded = test.select("_row", "label", F.explode_outer(F.array_distinct("terms")).alias("term"))
     sums = exploded.join(weight_table, "term", "left").groupBy("_row", "label").agg(
         *[F.coalesce(F.sum(f"_w{c}_{i}"), F.lit(0.0)).alias(f"_s{c}_{i}")
@@ -463,7 +463,7 @@ def title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     title arrives at its reducer as one partial row per partition.
     """
     model = train_review_classifier(spark, data_dir).model
-    docs = _keyed_reviews(spark, data_dir, "review_unlabeled")
+    docs = keyed_reviews(spark, data_dir, "review_unlabeled")
     scored = scoring.predict_text(model, docs, "review", "_row", carry=("title_id",))
     return scored.groupBy("title_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
