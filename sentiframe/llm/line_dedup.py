@@ -54,8 +54,8 @@ def rarity_order(lines: DataFrame) -> Column:
 
     The driver sees one number per bucket, whatever the size of the corpus.
     """
-    words = lines.select(F.explode(_hashes(F.col("line"))).alias("word"))
-    buckets = words.groupBy(F.col("word").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket"))
+    words = lines.select(F.explode(F.split("line", SPACE)).alias("word"))
+    buckets = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket"))
     counted = {row["bucket"]: row["count"] for row in buckets.count().collect()}
     places = [0] * BUCKETS
     for place, bucket in enumerate(sorted(range(BUCKETS), key=lambda b: (counted.get(b, 0), b))):
@@ -115,12 +115,16 @@ def similar_sets(sets: DataFrame, order: Column) -> DataFrame:
     sized = sets.select("place", rare_first(F.col("line"), order).alias("words")).select(
         "place", "words", F.size("words").alias("size")
     )
-    rare = F.slice("words", F.lit(1), F.col("size") - _ceil_div(F.col("size") * SIMILAR[0], SIMILAR[1]) + 1)
-    about = materialize(
-        sized.select("place", "size", _parity(F.col("words"), 0).alias("bits_a"), _parity(F.col("words"), 1).alias("bits_b")),
-        "line-bits",
+    prefix = F.slice("words", F.lit(1), F.col("size") - _ceil_div(F.col("size") * SIMILAR[0], SIMILAR[1]) + 1)
+    lines = materialize(
+        sized.select(
+            "place", "size", prefix.alias("rare"),
+            _parity(F.col("words"), 0).alias("bits_a"), _parity(F.col("words"), 1).alias("bits_b"),
+        ),
+        "line-prefixes",
     )
-    entries = sized.select("place", F.posexplode(rare).alias("at", "word"))
+    about = lines.drop("rare")
+    entries = lines.select("place", F.posexplode("rare").alias("at", "word"))
     shared = entries.groupBy("word").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     hits = materialize(entries.join(shared, "word"), "line-words")
 
