@@ -99,11 +99,17 @@ def _may_match(x: str, y: str) -> Column:
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Places of the later lines of pairs (late, early) whose full word sets are similar."""
-    lines = sets.select("place", _hashes(F.col("line")).alias("words"))
+    """Places of the later lines of pairs (late, early) whose full word sets are similar.
+
+    Only the lines that stand in a pair are fetched and taken apart.
+    """
+    pairs = materialize(pairs, "line-pairs")
+    asked = pairs.select(F.explode(F.array("late", "early")).alias("place")).distinct()
+    lines = materialize(sets.select("place", "line").join(asked, "place", "left_semi"), "paired-lines")
     both = (
-        pairs.join(lines.select(F.col("place").alias("late"), F.col("words").alias("late_words")), "late")
-        .join(lines.select(F.col("place").alias("early"), F.col("words").alias("early_words")), "early")
+        pairs.join(lines.select(F.col("place").alias("late"), F.col("line").alias("late_line")), "late")
+        .join(lines.select(F.col("place").alias("early"), F.col("line").alias("early_line")), "early")
+        .select("late", _hashes(F.col("late_line")).alias("late_words"), _hashes(F.col("early_line")).alias("early_words"))
     )
     common = F.size(F.array_intersect("late_words", "early_words"))
     every = F.size("late_words") + F.size("early_words") - common
