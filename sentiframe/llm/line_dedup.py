@@ -124,35 +124,35 @@ def similar_sets(sets: DataFrame, order: Column) -> DataFrame:
     prefix = F.slice("words", F.lit(1), F.col("size") - _ceil_div(F.col("size") * SIMILAR[0], SIMILAR[1]) + 1)
     lines = materialize(
         sized.select(
-            "place", "size", prefix.alias("rare"),
-            _parity(F.col("words"), 0).alias("bits_a"), _parity(F.col("words"), 1).alias("bits_b"),
+            F.struct(
+                "place", "size",
+                _parity(F.col("words"), 0).alias("bits_a"), _parity(F.col("words"), 1).alias("bits_b"),
+            ).alias("line"),
+            prefix.alias("rare"),
         ),
         "line-prefixes",
     )
-    about = lines.drop("rare")
-    entries = lines.select("place", F.posexplode("rare").alias("at", "word"))
-    shared = entries.groupBy("word").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    entries = lines.select("line", F.posexplode("rare").alias("at", "word"))
+    shared = entries.groupBy("word").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1")
     hits = materialize(entries.join(shared, "word"), "line-words")
 
-    def filtered(pairs: DataFrame) -> DataFrame:
-        x, y = about.alias("x"), about.alias("y")
-        return (
-            pairs.join(x, F.col("late") == F.col("x.place")).join(y, F.col("early") == F.col("y.place"))
-            .where(_may_match("x", "y")).select("late", "early")
-        )
-
-    with_first = hits.where("place <> first").select(F.col("place").alias("late"), F.col("first").alias("early")).distinct()
-    settled = materialize(verify(filtered(with_first), sets), "lines-settled")
-
-    wide = hits.where("n > 2").join(about, "place")
-    x, y = wide.join(settled, "place", "left_anti").alias("x"), wide.alias("y")
-    room = F.least("x.at", "y.at") + F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    with_first = hits.where((F.col("line.place") != F.col("first.place")) & _may_match("line", "first")).select(
+        F.col("line.place").alias("late"), F.col("first.place").alias("early")
+    )
+    settled = materialize(verify(with_first.distinct(), sets), "lines-settled")
+
+    wide = hits.where("n > 2")
+    open_lines = wide.join(settled, F.col("line.place") == settled["place"], "left_anti")
+    x = open_lines.select("word", "at", "line").alias("x")
+    y = wide.where("line.place <> first.place").select("word", "at", "line").alias("y")
+    size_x, size_y = F.col("x.line.size"), F.col("y.line.size")
+    room = F.least("x.at", "y.at") + F.least(size_x - F.col("x.at"), size_y - F.col("y.at"))
     others = x.join(
         y,
-        (F.col("x.word") == F.col("y.word")) & (F.col("y.place") < F.col("x.place")) & (F.col("y.place") != F.col("y.first"))
-        & _may_match("x", "y") & (room >= _needed(F.col("x.size"), F.col("y.size"))),
-    ).select(F.col("x.place").alias("late"), F.col("y.place").alias("early")).distinct()
-    return settled.union(verify(others, sets))
+        (F.col("x.word") == F.col("y.word")) & (F.col("y.line.place") < F.col("x.line.place"))
+        & _may_match("x.line", "y.line") & (room >= _needed(size_x, size_y)),
+    ).select(F.col("x.line.place").alias("late"), F.col("y.line.place").alias("early"))
+    return settled.union(verify(others.distinct(), sets))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
