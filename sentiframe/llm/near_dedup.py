@@ -9,7 +9,11 @@ into all its pairs.  Candidates are confirmed on the full shingle sets.
 
 Only membership in a component matters, so each document's most promising
 candidate is confirmed first; of the others only those that would still join
-two components are looked at.
+two components are looked at.  Neighbours alone miss links in crowded regions,
+so in the end all documents that share a band of signature values and are still
+in different components are compared, however many there are.  That work grows
+with the square of a region's size where its documents are alike but not similar
+enough to be linked; large regions are split among tasks.
 
 Odd input: null, empty and blank texts have no shingles and are linked with
 nothing; texts under five words are one shingle; equal sets are linked without
@@ -21,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -44,6 +49,13 @@ NEIGHBOURS = 2
 #: A document is also paired with the most typical document of its crowded regions when they meet in this many trees.
 MIN_MEETINGS = 6
 
+#: Signature values per band. At similarity 0.85 two documents share none of the 32 bands once in 10 billion.
+BAND = 4
+#: Documents of one region that a task compares with as many others.
+BLOCK = 512
+#: What names one comparison of two blocks.
+TASK = ["band", "place", "i", "k"]
+
 SET_SCHEMA = "doc_id long, n_shingles long, set_key binary, signature binary"
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -195,6 +207,11 @@ def candidates(sets: DataFrame) -> DataFrame:
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("common").alias("common"))
 
 
+def similar(items: np.ndarray, other: np.ndarray) -> bool:
+    common = len(np.intersect1d(items, other, assume_unique=True))
+    return 100 * common >= SIMILAR * (len(items) + len(other) - common)
+
+
 def _confirm(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep, last, items = [], None, None
@@ -202,8 +219,7 @@ def _confirm(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if a != last:
                 last, items = a, shingles(text_a)
             other = shingles(text_b)
-            common = len(np.intersect1d(items, other, assume_unique=True))
-            keep.append(100 * common >= SIMILAR * (len(items) + len(other) - common))
+            keep.append(similar(items, other))
         yield batch.loc[keep, ["u", "v"]]
 
 
@@ -214,6 +230,91 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(v, "v").join(u, "u").mapInPandas(_confirm, "u long, v long")
 
 
+@lru_cache
+def least_matches() -> int:
+    """How many signature values similar documents share, but for one pair in ten million."""
+    values, share, missed = TREES * DEPTH, SIMILAR / 100, 0.0
+    for matches in range(values):
+        missed += comb(values, matches) * share**matches * (1 - share) ** (values - matches)
+        if missed > 1e-7:
+            return matches
+    return values
+
+
+def _open_places(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """Each place in a pair of blocks with the later places to compare it with.
+
+    These are in another component, agree in enough signature values, and share
+    no earlier band, in which they are compared already.
+    """
+    values = np.frombuffer(b"".join(rows["signature"]), dtype=">u4").astype(np.uint32).reshape(len(rows), -1)
+    roots, blocks, band = rows["root"].to_numpy(), rows["block"].to_numpy(), rows["band"].iloc[0]
+    second = 0 if blocks[0] == blocks[-1] else int(np.searchsorted(blocks, blocks[-1]))
+    for x in range(second or len(rows)):
+        start = max(x + 1, second)
+        others = start + np.flatnonzero(roots[start:] != roots[x])
+        equal = values[others] == values[x]
+        near = equal.sum(axis=1) >= least_matches()
+        bands = equal[near].reshape(-1, values.shape[1] // BAND, BAND).all(axis=2)
+        yield x, others[near][bands[:, band] & ~bands[:, :band].any(axis=1)]
+
+
+def _block_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each comparison, from a partition sorted by TASK and block."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        keys = rows[TASK].to_numpy()
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
+        for start, end in zip(edges, edges[1:]):
+            yield rows.iloc[start:end]
+        rest = rows.iloc[edges[-1] :]
+    if rest is not None:
+        yield rest
+
+
+def _open_documents(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows that have something to be compared with."""
+    for rows in _block_pairs(batches):
+        wanted = np.zeros(len(rows), dtype=bool)
+        for x, others in _open_places(rows):
+            wanted[others] = True
+            wanted[x] |= len(others) > 0
+        if wanted.any():
+            yield rows[wanted]
+
+
+def _compare_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links (u, v) between different components."""
+    for rows in _block_pairs(batches):
+        sets, ids = [shingles(text) for text in rows["text"]], rows["doc_id"].to_numpy()
+        found = [(ids[x], ids[y]) for x, others in _open_places(rows) for y in others if similar(sets[x], sets[y])]
+        if found:
+            yield pd.DataFrame(found, columns=["u", "v"])
+
+
+def remaining_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links (u, v) between different components, from distinct sets (doc_id, signature, root)."""
+    width, region = 4 * BAND, ["band", "place"]
+    bands = sets.select("doc_id", "root", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(TREES * DEPTH // BAND - 1)),
+        lambda band: F.xxhash64(F.substring("signature", band * width + 1, F.lit(width))),
+    )).alias("band", "place"))
+    mixed = bands.groupBy(region).agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+    mixed = mixed.where("least < most").select(*region, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    members = bands.join(mixed, region).withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+    dealt = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        *region, "doc_id", "root", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("k")
+    )
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*TASK).sortWithinPartitions(*TASK, "block", "doc_id")
+
+    signed = dealt.join(sets.select("doc_id", "signature"), "doc_id")
+    wanted = materialize(in_order(signed).mapInPandas(_open_documents, signed.schema), "open-documents")
+    return in_order(wanted.join(texts, "doc_id")).mapInPandas(_compare_blocks, "u long, v long")
+
+
 def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_shingles, component_id) for all documents."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -244,9 +345,16 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     if not more.isEmpty():
         links = components(links.withColumnRenamed("root", "v").unionByName(more))
 
-    roots = distinct.join(links.withColumnRenamed("u", "doc_id"), "doc_id", "left").select(
-        "set_key", F.coalesce("root", "doc_id").alias("component_id")
-    )
+    def with_roots() -> DataFrame:
+        return distinct.join(links.withColumnRenamed("u", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+    rest = materialize(remaining_links(with_roots(), docs), "remaining-links")
+    if not rest.isEmpty():
+        ends = with_roots().select("doc_id", "root")
+        joined = rest.join(ends.toDF("u", "root_u"), "u").join(ends.toDF("v", "root_v"), "v")
+        links = components(links.withColumnRenamed("root", "v").unionByName(joined.select(F.col("root_u").alias("u"), F.col("root_v").alias("v"))))
+
+    roots = with_roots().select("set_key", F.col("root").alias("component_id"))
     return described.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

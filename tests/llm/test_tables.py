@@ -131,6 +131,20 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.similar_components(empty).count() == 0
 
 
+def test_near_duplicates_within_a_crowd(spark, monkeypatch):
+    """Made-up copies of one text, all 0.816 similar to each other; only texts 2n and 2n + 1 are more so, at 0.873."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 100)
+    rows = []
+    for i in range(400):
+        parts = BASE.split(" ")
+        for slot in range(6):
+            parts[20 + 40 * slot] = f"pair{i // 2}" if slot < 2 else f"own{i}"
+        rows.append((i, " ".join(parts)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.component_id for r in near_dedup.similar_components(table).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
 def test_mixing(spark, docs, empty):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 1000), (None, 50)], "source string, size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
