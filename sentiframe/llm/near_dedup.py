@@ -37,8 +37,10 @@ from sentiframe.sources.storage import materialize
 from sentiframe.sources.tables import read_table, spread
 
 SHINGLE_WORDS = 5
-#: Two documents are linked when 100 * common >= SIMILAR * all shingles.
-SIMILAR = 85
+#: Two documents are linked when 100 * common >= similarity * all shingles.
+SIMILARITY = 80
+#: The stricter similarity of the report on all documents.
+REPORT_SIMILARITY = 85
 TREES = 16
 DEPTH = 8
 #: Leading values that neighbours must share. At similarity 0.85 all 16 trees miss a pair once in 4 million.
@@ -49,7 +51,7 @@ NEIGHBOURS = 2
 #: A document is also paired with the most typical document of its crowded regions when they meet in this many trees.
 MIN_MEETINGS = 6
 
-#: Signature values per band. At similarity 0.85 two documents share none of the 32 bands once in 10 billion.
+#: Signature values per band. At similarity 0.8 two documents share none of the 32 bands once in 20 million.
 BAND = 4
 #: Documents of one region that a task compares with as many others.
 BLOCK = 512
@@ -207,33 +209,33 @@ def candidates(sets: DataFrame) -> DataFrame:
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("common").alias("common"))
 
 
-def similar(items: np.ndarray, other: np.ndarray) -> bool:
+def similar(items: np.ndarray, other: np.ndarray, similarity: int) -> bool:
     common = len(np.intersect1d(items, other, assume_unique=True))
-    return 100 * common >= SIMILAR * (len(items) + len(other) - common)
+    return 100 * common >= similarity * (len(items) + len(other) - common)
 
 
-def _confirm(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _confirm(batches: Iterable[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep, last, items = [], None, None
         for a, text_a, text_b in zip(batch["u"], batch["text_u"], batch["text_v"]):
             if a != last:
                 last, items = a, shingles(text_a)
             other = shingles(text_b)
-            keep.append(similar(items, other))
+            keep.append(similar(items, other, similarity))
         yield batch.loc[keep, ["u", "v"]]
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """The pairs (u, v) whose full shingle sets are similar enough."""
     u = texts.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u"))
     v = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v"))
-    return pairs.join(v, "v").join(u, "u").mapInPandas(_confirm, "u long, v long")
+    return pairs.join(v, "v").join(u, "u").mapInPandas(lambda batches: _confirm(batches, similarity), "u long, v long")
 
 
 @lru_cache
-def least_matches() -> int:
+def least_matches(similarity: int) -> int:
     """How many signature values similar documents share, but for one pair in ten million."""
-    values, share, missed = TREES * DEPTH, SIMILAR / 100, 0.0
+    values, share, missed = TREES * DEPTH, similarity / 100, 0.0
     for matches in range(values):
         missed += comb(values, matches) * share**matches * (1 - share) ** (values - matches)
         if missed > 1e-7:
@@ -241,7 +243,7 @@ def least_matches() -> int:
     return values
 
 
-def _open_places(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+def _open_places(rows: pd.DataFrame, similarity: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each place in a pair of blocks with the later places to compare it with.
 
     These are in another component, agree in enough signature values, and share
@@ -254,7 +256,7 @@ def _open_places(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
         start = max(x + 1, second)
         others = start + np.flatnonzero(roots[start:] != roots[x])
         equal = values[others] == values[x]
-        near = equal.sum(axis=1) >= least_matches()
+        near = equal.sum(axis=1) >= least_matches(similarity)
         bands = equal[near].reshape(-1, values.shape[1] // BAND, BAND).all(axis=2)
         yield x, others[near][bands[:, band] & ~bands[:, :band].any(axis=1)]
 
@@ -273,27 +275,27 @@ def _block_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def _open_documents(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _open_documents(batches: Iterable[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
     """The rows that have something to be compared with."""
     for rows in _block_pairs(batches):
         wanted = np.zeros(len(rows), dtype=bool)
-        for x, others in _open_places(rows):
+        for x, others in _open_places(rows, similarity):
             wanted[others] = True
             wanted[x] |= len(others) > 0
         if wanted.any():
             yield rows[wanted]
 
 
-def _compare_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compare_blocks(batches: Iterable[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
     """The links (u, v) between different components."""
     for rows in _block_pairs(batches):
         sets, ids = [shingles(text) for text in rows["text"]], rows["doc_id"].to_numpy()
-        found = [(ids[x], ids[y]) for x, others in _open_places(rows) for y in others if similar(sets[x], sets[y])]
+        found = [(ids[x], ids[y]) for x, others in _open_places(rows, similarity) for y in others if similar(sets[x], sets[y], similarity)]
         if found:
             yield pd.DataFrame(found, columns=["u", "v"])
 
 
-def remaining_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
+def remaining_links(sets: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """All links (u, v) between different components, from distinct sets (doc_id, signature, root)."""
     width, region = 4 * BAND, ["band", "place"]
     bands = sets.select("doc_id", "root", F.posexplode(F.transform(
@@ -311,11 +313,13 @@ def remaining_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
         return rows.repartition(*TASK).sortWithinPartitions(*TASK, "block", "doc_id")
 
     signed = dealt.join(sets.select("doc_id", "signature"), "doc_id")
-    wanted = materialize(in_order(signed).mapInPandas(_open_documents, signed.schema), "open-documents")
-    return in_order(wanted.join(texts, "doc_id")).mapInPandas(_compare_blocks, "u long, v long")
+    wanted = materialize(in_order(signed).mapInPandas(lambda batches: _open_documents(batches, similarity), signed.schema), "open-documents")
+    return in_order(wanted.join(texts, "doc_id")).mapInPandas(lambda batches: _compare_blocks(batches, similarity), "u long, v long")
 
 
-def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_components(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY
+) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id) for all documents."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = materialize(docs.mapInPandas(_describe, SET_SCHEMA), "shingle-sets")
@@ -331,7 +335,7 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     ends = pairs.select("common", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
     best = ends.groupBy("p.a").agg(F.max(F.struct("common", (-F.col("p.b")).alias("order")))["order"].alias("other"))
     promising = best.select(F.greatest(F.col("a"), -F.col("other")).alias("u"), F.least(F.col("a"), -F.col("other")).alias("v")).distinct()
-    links = components(confirm(promising, texts))
+    links = components(confirm(promising, texts, similarity))
 
     def rooted(column: str) -> DataFrame:
         return links.select(F.col("u").alias(column), F.col("root").alias(f"root_{column}"))
@@ -341,14 +345,14 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         .join(promising, ["u", "v"], "left_anti").join(rooted("u"), "u", "left").join(rooted("v"), "v", "left")
         .where(F.coalesce("root_u", "u") != F.coalesce("root_v", "v")).select("u", "v")
     )
-    more = materialize(confirm(open_pairs, texts), "more-links")
+    more = materialize(confirm(open_pairs, texts, similarity), "more-links")
     if not more.isEmpty():
         links = components(links.withColumnRenamed("root", "v").unionByName(more))
 
     def with_roots() -> DataFrame:
         return distinct.join(links.withColumnRenamed("u", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
-    rest = materialize(remaining_links(with_roots(), docs), "remaining-links")
+    rest = materialize(remaining_links(with_roots(), docs, similarity), "remaining-links")
     if not rest.isEmpty():
         ends = with_roots().select("doc_id", "root")
         joined = rest.join(ends.toDF("u", "root_u"), "u").join(ends.toDF("v", "root_v"), "v")
@@ -363,4 +367,4 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies; the smallest id of a group stays."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return similar_components(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return similar_components(docs, similarity=REPORT_SIMILARITY).withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sentiframe.llm import (
     exact_dedup, html_extraction, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, toxicity,
     warc,
@@ -116,7 +117,7 @@ def test_repeated_lines(spark, empty):
 
 
 def test_near_duplicates(docs, empty):
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.similar_components(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.similar_components(docs, similarity=85).collect()}
     sets = []
     for text in TEXTS:
         found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -141,10 +142,16 @@ def test_near_duplicates_within_a_crowd(spark, monkeypatch):
             parts[20 + 40 * slot] = f"pair{i // 2}" if slot < 2 else f"own{i}"
         rows.append((i, " ".join(parts)))
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
-    got = {r.doc_id: r.component_id for r in near_dedup.similar_components(table).collect()}
+    got = {r.doc_id: r.component_id for r in near_dedup.similar_components(table, similarity=85).collect()}
     assert got == {i: i - i % 2 for i in range(400)}
 
 
+def test_corpus_keeps_one_of_two_near_copies(spark):
+    """Six changed words leave the texts 0.816 similar."""
+    table = spark.createDataFrame([(1, BASE), (2, changed(BASE, range(20, 260, 40)))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [1]
+
+
 def test_mixing(spark, docs, empty):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 1000), (None, 50)], "source string, size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
