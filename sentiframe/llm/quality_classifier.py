@@ -42,7 +42,7 @@ def content_view(text: str) -> list[float]:
     words = text.split()
     n, chars = max(len(words), 1), max(len(text), 1)
     counted = Counter(words)
-    letters = sum(map(str.isalpha, text)) if len(text) < 2000 else chars - sum(map(text.count, set(" \n.,") | _marks(text)))
+    letters = sum(map(str.isalpha, text)) if len(text) < 2000 else chars - sum(map(text.count, _marks(text)))
     pairs = len(set(zip(words, words[1:]))) if len(words) > 1 else 1
     return [
         np.log1p(len(words)), letters / chars, sum(map(text.count, "#*$%&|<>")) / n, text.count("!") / n,
@@ -52,8 +52,8 @@ def content_view(text: str) -> list[float]:
 
 
 def _marks(text: str) -> set[str]:
-    """The characters of a text that are neither letters nor white space."""
-    return {c for c in set(text) if not c.isalpha() and not c.isspace()}
+    """The distinct characters of a text that are not letters, white space included."""
+    return {c for c in set(text) if not c.isalpha()}
 
 
 def metadata_view(text: str, source: str | None, lang: str | None) -> list[float]:

@@ -208,6 +208,11 @@ def test_main_text():
     assert html_extraction.main_text(None, model) == html_extraction.main_text("<p", model) .replace("<p", "") == ""
 
 
+def test_share_of_letters_at_every_length():
+    for times in (10, 1000):
+        assert quality_classifier.content_view("ab\tc\r\n\u00a0d. " * times)[1] == pytest.approx(0.4)
+
+
 def test_classifiers_on_held_out_documents(spark):
     """Made-up documents: toxic ones hold an invented swear word, poor ones are full of symbols."""
     rows, labels = [], []
