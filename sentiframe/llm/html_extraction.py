@@ -31,12 +31,19 @@ TAG = re.compile(
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 #: Elements whose content is never text of the page.
-UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "math", "textarea"}
+UNSEEN = {
+    "script", "style", "noscript", "template", "title", "svg", "iframe", "textarea", "annotation", "annotation-xml",
+}
+#: Of these, the ones that run to the end of the page when not closed.
+RAW = {"script", "style", "title", "iframe", "textarea"}
 VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that do not begin a new block.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "object", "math", "semantics", "mi", "mn", "mo", "ms", "mtext", "mspace", "mrow", "mfrac", "msqrt", "mroot", "mstyle",
+    "merror", "mpadded", "mphantom", "menclose", "msub", "msup", "msubsup", "munder", "mover", "munderover",
+    "mmultiscripts", "mprescripts", "mtable", "mtr", "mtd",
 }
 #: Elements that end an open one of the same kind.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -62,6 +69,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     stack: list[tuple[str, str]] = []
+    unclosed: set[str] = set()
     linked, in_link, at = 0, False, 0
 
     def close() -> None:
@@ -85,9 +93,12 @@ def blocks(page: str) -> list[Block]:
             continue
         name = tag[2].lower()
         if name in UNSEEN:
-            if not tag[1] and not tag[3].endswith("/"):
+            if not tag[1] and not tag[3].endswith("/") and name not in unclosed:
                 end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+                if end or name in RAW:
+                    at = end.end() if end else len(page)
+                else:
+                    unclosed.add(name)
         elif name == "br":
             parts.append(" ")
         elif name in INLINE:

@@ -208,6 +208,11 @@ def test_main_text():
     assert html_extraction.main_text(None, model) == html_extraction.main_text("<p", model) .replace("<p", "") == ""
 
 
+def test_formulas_and_unclosed_drawings_keep_the_text():
+    page = "<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then<svg><path d='M0'> so.</p><object>Else</object><script>no"
+    assert [b.text for b in html_extraction.blocks(page)] == ["If x=2 then", "so.", "Else"]
+
+
 def test_share_of_letters_at_every_length():
     for times in (10, 1000):
         assert quality_classifier.content_view("ab\tc\r\n\u00a0d. " * times)[1] == pytest.approx(0.4)
