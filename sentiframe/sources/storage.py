@@ -9,6 +9,8 @@ lineage, so a lost executor never forces the text analysis to run again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,13 @@ from pyspark.sql import functions as F
 PACKAGE_FOLDER = "sentiframe"
 #: Read option for file streams: a file is taken however old it is when it arrives.
 ANY_AGE = {"maxFileAge": "36500d"}
+#: Keyed stream state lies in RocksDB, on the executors' disks and in the checkpoint, so it may outgrow
+#: memory.  Each store is closed after its batch instead of staying open.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -53,16 +62,32 @@ def readable(spark: SparkSession, path: str) -> bool:
         return False
 
 
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Let streams started inside keep their state on disk."""
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``sink/batch_id=<id>`` exactly once.
 
     Each attempt writes into its own ``attempt=`` folder.  Only when all its
     files are there is the attempt entered among the commit records beside the
     sink, in one small file.  A batch that died half written is therefore
-    written anew, and readers never see its leftovers.
+    written anew, and readers never see its leftovers.  The rows of a batch that
+    is committed already are computed all the same, because that is what brings
+    the stream's own state up to date.
     """
     spark = df.sparkSession
     if batch_committed(spark, sink, batch_id):
+        df.write.format("noop").mode("overwrite").save()
         return
     attempt = f"a{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")

@@ -7,8 +7,8 @@ its class (``kind = 'class'``).  In update mode each micro-batch emits the
 new totals of the keys it touched; ``foreachBatch`` writes them once per
 batch id, and readers take, for each key, the row of the latest batch.  The
 result does not depend on how rows are cut into batches, and a restart from
-the checkpoint neither loses nor repeats a batch.  For very large
-vocabularies use the RocksDB state store provider.
+the checkpoint neither loses nor repeats a batch.  The state, one entry per
+distinct term, is kept on disk.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sentiframe.functions.labels import is_valid_label, parse_label
 from sentiframe.functions.text import analyze, term_counts
-from sentiframe.sources.storage import ANY_AGE, read_batches, write_batch_once
+from sentiframe.sources.storage import ANY_AGE, disk_state, read_batches, write_batch_once
 
 REVIEW_SCHEMA = "id string, sentiment string, review string, title_id bigint, posted_at timestamp_ntz"
 
@@ -70,7 +70,8 @@ def start_statistics_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with disk_state(spark):
+        return writer.start()
 
 
 def _latest(spark: SparkSession, sink: str, kind: str) -> DataFrame:
