@@ -28,7 +28,7 @@ from sentiframe.sources.review_files import (
     write_text_lines,
 )
 from sentiframe.sources.storage import materialize, new_folder
-from sentiframe.sources.tables import read_table, with_row_key
+from sentiframe.sources.tables import read_table, spread, with_row_key
 
 LABEL_COLUMN = "sentiment"
 
@@ -51,6 +51,11 @@ def read_review_tsv(spark: SparkSession, path: str) -> DataFrame:
     return read_columns(spark, path, ("id", LABEL_COLUMN, "review"))
 
 
+def read_escaped_review_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """The same for a file whose quotes and backslashes stand behind a backslash."""
+    return read_columns(spark, path, ("id", LABEL_COLUMN, "review"), escape="\\")
+
+
 def _require_label_column(df: DataFrame, path: str) -> None:
     if LABEL_COLUMN not in df.columns:
         raise ValueError(
@@ -59,16 +64,24 @@ def _require_label_column(df: DataFrame, path: str) -> None:
         )
 
 
-def _parsed(spark: SparkSession, path: str) -> DataFrame:
-    """The file parsed once and kept as Parquet, so later passes read columns only."""
+def _parsed(raw: DataFrame) -> DataFrame:
+    """The file parsed once and kept as Parquet.
+
+    One task parses a file, because a record may span lines; the rows are then
+    spread, so that every core takes part in analysing even a single large file.
+    """
+    return materialize(spread(raw.select("id", LABEL_COLUMN, "review")), "parsed-review-file")
+
+
+def _labelled_file(spark: SparkSession, path: str) -> DataFrame:
     raw = read_review_file(spark, path)
     _require_label_column(raw, path)
-    return materialize(raw.select("id", LABEL_COLUMN, "review"), "parsed-review-file")
+    return _parsed(raw)
 
 
 def train_from_file(spark: SparkSession, path: str, quarantine_path: str | None = None):
     """Fit on the valid rows of a labelled file; returns (summary, counts row)."""
-    parsed = _parsed(spark, path)
+    parsed = _labelled_file(spark, path)
     valid = is_valid_label(F.col(LABEL_COLUMN))
     if quarantine_path:
         parsed.where(~valid).write.mode("errorifexists").parquet(quarantine_path)
@@ -100,7 +113,7 @@ def train_review_model(spark: SparkSession, train_path: str, model_path: str) ->
 
 def evaluate_rows(model: nb.NaiveBayesModel, rows: DataFrame) -> DataFrame:
     """``evaluate_holdout``'s one-row report for labelled ``id, sentiment, review`` rows."""
-    keyed = with_row_key(rows)
+    keyed = spread(with_row_key(rows))
     valid = is_valid_label(F.col(LABEL_COLUMN))
     excluded = keyed.where(~valid).count()
     test = keyed.where(valid).withColumn("label", parse_label(F.col(LABEL_COLUMN)))
@@ -111,7 +124,7 @@ def evaluate_rows(model: nb.NaiveBayesModel, rows: DataFrame) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
     """Train once from the training file and evaluate the test file with that model."""
     fitted, _ = train_from_file(spark, train_path)
-    return evaluate_rows(fitted.model, _parsed(spark, test_path))
+    return evaluate_rows(fitted.model, _labelled_file(spark, test_path))
 
 
 EVALUATION_SCHEMA = (
@@ -126,7 +139,7 @@ def evaluate_file(spark: SparkSession, model: nb.NaiveBayesModel, name: str, pat
     if LABEL_COLUMN not in raw.columns:
         warnings.warn(f"file {name} is not evaluated: it has no column {LABEL_COLUMN}", stacklevel=2)
         return (name, False, None, None, None, None)
-    report = evaluate_rows(model, raw.select("id", LABEL_COLUMN, "review")).first()
+    report = evaluate_rows(model, _parsed(raw)).first()
     return (name, True, report["n_scored"], report["n_excluded"], report["pr_percent"], report["roc_percent"])
 
 

@@ -295,15 +295,21 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- held-out scoring and evaluation ----------------------------------------
 
-def _holdout(spark: SparkSession, data_dir: str, carry=("id", "label"), attach=()) -> tuple[DataFrame, DataFrame]:
-    fitted = train_review_classifier(spark, data_dir)
+def _model(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None) -> nb.NaiveBayesModel:
+    """The given model, or one fitted on the training reviews."""
+    return model or train_review_classifier(spark, data_dir).model
+
+
+def _holdout(
+    spark: SparkSession, data_dir: str, carry=("id", "label"), attach=(), model: nb.NaiveBayesModel | None = None
+) -> tuple[DataFrame, DataFrame]:
     test = valid_test_rows(spark, data_dir)
-    scored = scoring.predict_text(fitted.model, test, "review", "_row", carry=carry, attach=attach)
+    scored = scoring.predict_text(_model(spark, data_dir, model), test, "review", "_row", carry=carry, attach=attach)
     return scored, read_table(spark, data_dir, "review_test")
 
 
-def predict_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, _ = _holdout(spark, data_dir)
+def predict_reviews(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None) -> DataFrame:
+    scored, _ = _holdout(spark, data_dir, model=model)
     return scored.select("id", "label", *scoring.SCORE_COLUMNS)
 
 
@@ -336,8 +342,8 @@ def area_under_pr_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _areas(spark, data_dir).select("area_under_pr_legacy")
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, raw = _holdout(spark, data_dir)
+def evaluate_holdout(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None) -> DataFrame:
+    scored, raw = _holdout(spark, data_dir, model=model)
     return evaluation.holdout_report(scored, F.lit(_excluded(raw)))
 
 
@@ -358,13 +364,33 @@ def area_under_roc_by_probability(spark: SparkSession, data_dir: str) -> DataFra
     return spark.createDataFrame([(auc, counts["n_pos"], counts["n_neg"])], "auc double, n_pos bigint, n_neg bigint")
 
 
-def classify_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = train_review_classifier(spark, data_dir)
+def classify_texts(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None) -> DataFrame:
     docs = keyed_reviews(spark, data_dir, "review_unlabeled")
-    scored = scoring.predict_text(fitted.model, docs, "review", "_row", carry=("id",))
+    scored = scoring.predict_text(_model(spark, data_dir, model), docs, "review", "_row", carry=("id",))
     return scored.select("id", *label_columns())
 
 
+def evaluate_and_classify(
+    spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None, output_path: str | None = None
+) -> DataFrame:
+    """One row on one model's work: its held-out results, and how it labels the unlabelled reviews.
+
+    The model is fitted once, or not at all when one is given, such as a stored
+    one from ``operators.model.load``.  The labelled reviews are written as a
+    Parquet table to ``output_path``, which must not exist yet.
+    """
+    model = _model(spark, data_dir, model)
+    output_path = output_path or new_folder(spark, "classified-reviews")
+    classify_texts(spark, data_dir, model).write.mode("errorifexists").parquet(output_path)
+    labels = spark.read.parquet(output_path).agg(
+        F.count("*").alias("n_classified"),
+        F.count_if(F.col("label") == "positive").alias("n_positive"),
+        F.count_if(F.col("label") == "negative").alias("n_negative"),
+    ).first()
+    report = evaluate_holdout(spark, data_dir, model).select("n_scored", "n_excluded", "pr_percent", "roc_percent")
+    return report.select("*", *[F.lit(n).cast("long").alias(name) for name, n in labels.asDict().items()])
+
+
 def label_columns():
     return [
         F.when(F.col("prediction") == 1.0, F.lit("positive")).otherwise(F.lit("negative")).alias("label"),

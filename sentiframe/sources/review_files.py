@@ -14,6 +14,7 @@ written as many parts is read in parallel.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     )
     headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
     groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
-    return [row["files"] for row in groups.collect()]
+    # Spark names files by URI but reads them by plain path.
+    return [[unquote(file) for file in row["files"]] for row in groups.collect()]
 
 
 def read_review_file(spark: SparkSession, path: str, escape: str = '"') -> DataFrame:
@@ -56,19 +58,19 @@ def read_review_file(spark: SparkSession, path: str, escape: str = '"') -> DataF
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [reader.csv(files) for files in groups])
 
 
-def read_columns(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+def read_columns(spark: SparkSession, path: str, columns: tuple[str, ...], escape: str = '"') -> DataFrame:
     """Named columns of a review file; fails clearly if one is missing."""
-    df = read_review_file(spark, path)
+    df = read_review_file(spark, path, escape)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"review file {path} has no column {', '.join(missing)}; header: {df.columns}")
     return df.select(*columns)
 
 
-def write_review_file(df: DataFrame, path: str) -> None:
+def write_review_file(df: DataFrame, path: str, escape: str = '"') -> None:
     """Write every column as text; fails if ``path`` exists."""
     out = df.select(*[F.col(c).cast("string") for c in df.columns])
-    out.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
+    out.write.options(**{**WRITE_OPTIONS, "escape": escape}).mode("errorifexists").csv(path)
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:

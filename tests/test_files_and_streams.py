@@ -47,6 +47,37 @@ def test_odd_values_round_trip(spark):
     assert got == {str(i): v for i, v in enumerate(values)}
 
 
+def test_escaped_values_round_trip(spark):
+    # Made-up values with backslashes and quotes in every order, in a folder whose name has a space.
+    values = ["a\r\nb", 'A "great" film', "C:\\films\\", "\\", '\\"', 'x\\\\"y\\', 'say "x"\tthen tab', "\\n", " pad "]
+    rows = [(str(i), "1", v) for i, v in enumerate(values)]
+    folder = new_folder(spark, "test files") + "/odd"
+    table = spark.createDataFrame(rows, "id string, sentiment string, review string").coalesce(1)
+    write_review_file(table.where("id < 5"), folder, escape="\\")
+    other = table.where("id >= 5").select("review", "sentiment", "id")
+    other.write.options(**{**review_files.WRITE_OPTIONS, "escape": "\\"}).mode("append").csv(folder)
+    got = {r.id: r.review for r in files.read_escaped_review_tsv(spark, folder).collect()}
+    assert got == {str(i): v for i, v in enumerate(values)}
+
+
+def test_one_model_evaluates_and_classifies(spark, sf, monkeypatch):
+    folder = new_folder(spark, "test-once")
+    fitted = reviews.train_review_classifier(spark, sf)
+    nb.save(fitted.model, f"{folder}/model")
+    fits = []
+    fit = nb.fit
+    monkeypatch.setattr(nb, "fit", lambda *args, **kwargs: fits.append(1) or fit(*args, **kwargs))
+    fresh = reviews.evaluate_and_classify(spark, sf, output_path=f"{folder}/labelled").first()
+    assert len(fits) == 1
+    stored = reviews.evaluate_and_classify(spark, sf, nb.load(spark, f"{folder}/model")).first()
+    assert stored == fresh and len(fits) == 1
+    report = reviews.evaluate_holdout(spark, sf, fitted.model).first()
+    assert (fresh.n_scored, fresh.n_excluded, fresh.roc_percent) == (report.n_scored, report.n_excluded, report.roc_percent)
+    labels = [r.label for r in reviews.classify_texts(spark, sf, fitted.model).collect()]
+    assert [r.label for r in spark.read.parquet(f"{folder}/labelled").select("label").orderBy("label").collect()] == sorted(labels)
+    assert (fresh.n_classified, fresh.n_positive) == (len(labels), labels.count("positive"))
+
+
 def test_evaluate_tsv_refuses_unlabelled_file(spark, sf):
     folder = new_folder(spark, "test-files")
     write_review_file(read_table(spark, sf, "review_test"), f"{folder}/test")
