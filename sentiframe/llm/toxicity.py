@@ -12,8 +12,8 @@ texts are scored whole.
 
 Odd input: null and empty texts get the score of a text without any evidence;
 repeated rows are scored each on its own; documents without a label row are
-unlabelled; without toxic examples every score is 0; other columns are carried
-along, and columns named like an output column are replaced.
+unlabelled; without toxic examples every score is 0.  Scoring returns ids and
+scores only; filtering leaves all columns as they are.
 """
 
 from __future__ import annotations
@@ -166,14 +166,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 def remove_toxic(docs: DataFrame, labels: DataFrame, model: Model | None = None) -> DataFrame:
     """The documents whose score is below one half, with all their columns."""
     model = model or fit(*sample(docs, labels))
-    schema = docs.schema
 
-    def clean(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = next(_score([batch[["text"]]], model))["score"]
-            yield batch[(scores < 0.5).to_numpy()]
+    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in _score((part.to_frame("text") for part in texts), model):
+            yield batch["score"]
 
-    return docs.mapInPandas(clean, schema)
+    return docs.where(F.pandas_udf(scores, "double")("text") < 0.5)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
