@@ -46,15 +46,15 @@ class WordTokenizer:
 
     The byte-level split never joins characters across a single white-space
     character (a space opens the next word, a line break stands alone) nor a
-    letter with the stops behind it.  So texts without white-space runs are
-    encoded word by word; others whole.
+    letter with the stops behind it.  So texts without white-space runs or
+    special tokens are encoded word by word; others whole.
     """
 
     def __init__(self, description: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self._encode("\n")
         self.known: dict[str, bytes] = {}
 
@@ -81,7 +81,7 @@ class WordTokenizer:
         known.update((word, known[stem] + known[stops]) for word, (stem, stops) in parts.items() if stops)
 
     def __call__(self, text: str) -> bytes:
-        if "\0" in text:
+        if "\0" in text or any(token in text for token in self.special):
             return self._encode(text)
         words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         try:
@@ -203,12 +203,13 @@ def _token_pieces(batches: Iterable[pd.DataFrame], description: str) -> Iterator
 def sequences(docs: DataFrame, placed: DataFrame, tokenizer_file: str) -> DataFrame:
     """The packed sequences themselves, (sequence_id, input_ids), from ``pack``'s placement.
 
-    ``doc_id`` must be unique.  A sequence holds at most its capacity in tokens,
+    Rows of ``docs`` with the same id must hold the same text, as copies made by a
+    mix do; one of them is read.  A sequence holds at most its capacity in tokens,
     so grouping never gathers an unbounded number of rows.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         description = file.read()
-    tokens = docs.select("doc_id", "text").mapInPandas(
+    tokens = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).mapInPandas(
         lambda it: _token_pieces(it, description), "doc_id long, ids array<int>"
     )
     pieces = placed.join(tokens, "doc_id").select(

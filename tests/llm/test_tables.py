@@ -182,6 +182,30 @@ def test_packing(docs, empty):
     assert packing.pack(empty, file).count() == 0
 
 
+def test_packing_copies_and_special_tokens(spark):
+    """A mix repeats rows; the text of a special token counts as that token."""
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = {1: "one two", 2: "a <|endoftext|> b<|endoftext|>", 3: "<|endoftext|>"}
+    docs = spark.createDataFrame([(i, texts[i]) for i in (1, 1, 2, 3, 3, 3)], "doc_id long, text string").repartition(2)
+    ids = {i: Tokenizer.from_file(file).encode(t, add_special_tokens=False).ids + [0] for i, t in texts.items()}
+    assert ids[3] == [50256, 0]
+    placed = packing.pack(docs, file)
+    (tokens,) = [r.input_ids for r in packing.sequences(docs, placed, file).collect()]
+    assert len(tokens) == sum(len(ids[i]) for i in (1, 1, 2, 3, 3, 3))
+    for r in placed.collect():
+        assert tokens[r.offset : r.offset + r.length] == ids[r.doc_id]
+
+
+def test_toxic_filter_leaves_other_columns_alone(spark):
+    """Large whole numbers beside nulls stay exact."""
+    model = toxicity.Model(np.array(sorted(toxicity.word_features("gromflick")), dtype=np.uint32), np.ones(len(toxicity.word_features("gromflick"))), -3.0)
+    rows = [(9007199254740993, "fine words", None), (None, None, 9007199254740993), (3, "a gromflick", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score long").coalesce(1)
+    assert [tuple(r) for r in toxicity.remove_toxic(docs, None, model).collect()] == rows[:2]
+
+
 def test_archives(spark):
     html = ["<p>é</p>" * 50, None, "", "short", "short", "<p>é</p>" * 50, "\r\n\r\n" * 40]
     pages = spark.createDataFrame([(i - 2, None if i % 2 else "http://a/ü b\n", h) for i, h in enumerate(html)],
