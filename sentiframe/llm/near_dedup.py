@@ -7,11 +7,10 @@ documents share a prefix, sorting compares further values by itself, so each
 region is as deep as it needs to be and no group of documents is ever expanded
 into all its pairs.  Candidates are confirmed on the full shingle sets.
 
-Only membership in a component matters, so each document's most promising
-candidate is confirmed first; of the others only those that would still join
-two components are looked at.  Neighbours alone miss links in crowded regions,
-so in the end all documents that share a band of signature values and are still
-in different components are compared, however many there are.  That work grows
+Only membership in a component matters, so only each document's most promising
+candidate is confirmed at once.  Then all documents that share a band of
+signature values and are still in different components are compared, however
+many there are, if enough of their signature values agree.  That work grows
 with the square of a region's size where its documents are alike but not similar
 enough to be linked; large regions are split among tasks.
 
@@ -54,14 +53,22 @@ MIN_MEETINGS = 6
 #: Signature values per band. At similarity 0.8 two documents share none of the 32 bands once in 20 million.
 BAND = 4
 #: Documents of one region that a task compares with as many others.
-BLOCK = 512
+BLOCK = 4096
 #: What names one comparison of two blocks.
 TASK = ["band", "place", "i", "k"]
 
+#: Tables of ids are broadcast up to so many rows, some 60 bytes each; larger ones are joined by a shuffle.
+SMALL_ROWS = 1_000_000
+
 SET_SCHEMA = "doc_id long, n_shingles long, set_key binary, signature binary"
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def small(table: DataFrame) -> DataFrame:
+    """A written table, broadcast if it is small."""
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
+
 @lru_cache(maxsize=1)
 def _constants() -> dict[str, np.ndarray]:
     """Random odd multipliers; the same on every worker."""
@@ -88,15 +95,20 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """64-bit hashes of the words between ASCII white space, A-Z in lower case."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower() + b" ", dtype=np.uint8)
-    space = IS_SPACE[data]
+def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words between ASCII white space, and where each word starts."""
+    codes = np.frombuffer(data + b" ", dtype=np.uint8)
+    space = IS_SPACE[codes]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(1 << max(16, int(len(data)).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_constants()["bytes"][data] * up[: len(data)])])
-    return _mix((sums[ends] - sums[starts]) * down[starts])
+    up, down = _powers(1 << max(16, int(len(codes)).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_constants()["bytes"][codes] * up[: len(codes)])])
+    return _mix((sums[ends] - sums[starts]) * down[starts]), starts
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """Hashes of a text's words, A-Z in lower case."""
+    return hashed_words(text.encode("utf-8", "surrogatepass").lower())[0]
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -314,6 +326,8 @@ def remaining_links(sets: DataFrame, texts: DataFrame, similarity: int) -> DataF
 
     signed = dealt.join(sets.select("doc_id", "signature"), "doc_id")
     wanted = materialize(in_order(signed).mapInPandas(lambda batches: _open_documents(batches, similarity), signed.schema), "open-documents")
+    asked = small(materialize(wanted.select("doc_id").distinct(), "open-ids"))
+    texts = texts.join(asked, "doc_id", "left_semi")
     return in_order(wanted.join(texts, "doc_id")).mapInPandas(lambda batches: _compare_blocks(batches, similarity), "u long, v long")
 
 
@@ -329,26 +343,14 @@ def similar_components(
         "distinct-sets",
     )
     pairs = materialize(candidates(distinct), "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.join(ids, "doc_id", "left_semi"), "candidate-texts")
-
     ends = pairs.select("common", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
     best = ends.groupBy("p.a").agg(F.max(F.struct("common", (-F.col("p.b")).alias("order")))["order"].alias("other"))
     promising = best.select(F.greatest(F.col("a"), -F.col("other")).alias("u"), F.least(F.col("a"), -F.col("other")).alias("v")).distinct()
+    promising = materialize(promising, "promising-pairs")
+    ids = materialize(promising.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "paired-ids")
+    texts = materialize(docs.join(small(ids), "doc_id", "left_semi"), "candidate-texts")
     links = components(confirm(promising, texts, similarity))
 
-    def rooted(column: str) -> DataFrame:
-        return links.select(F.col("u").alias(column), F.col("root").alias(f"root_{column}"))
-
-    open_pairs = (
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
-        .join(promising, ["u", "v"], "left_anti").join(rooted("u"), "u", "left").join(rooted("v"), "v", "left")
-        .where(F.coalesce("root_u", "u") != F.coalesce("root_v", "v")).select("u", "v")
-    )
-    more = materialize(confirm(open_pairs, texts, similarity), "more-links")
-    if not more.isEmpty():
-        links = components(links.withColumnRenamed("root", "v").unionByName(more))
-
     def with_roots() -> DataFrame:
         return distinct.join(links.withColumnRenamed("u", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
