@@ -2,26 +2,37 @@
 
 A line is the set of its words.  It is removed when an earlier line, in order
 of document id and line number, has a Jaccard similarity of 0.8 or more.  Words
-are ordered by rarity over the whole corpus; similar lines must share one of
-their rarest words (prefix filter), be about as long (length filter), leave
-room for enough common words (positional filter) and agree in most bits of a
-parity bitmap.  What remains is verified on the full word sets.
+are ordered by rarity over the whole corpus.  Similar lines must share one of
+their rarest words (prefix filter), be about as long (length filter), leave room
+for enough common words (positional filter) and agree in most bits of a parity
+bitmap.  What remains is verified on the full word sets.
 
-Lines with equal word sets are joined as one.  Before all pairs of a word are
-looked at, every line is compared with the earliest line of each of its words;
-that settles large groups of similar lines at a cost that grows with the number
-of lines, not of pairs.
+Lines with equal word sets are joined as one.  Each line first asks for the most
+promising earlier line that each of its rare words leads to; only lines that this
+does not settle ask for all others.
+
+Rare words travel in packed arrays, cut into shards by ranges of their hashes, so
+a shuffled word costs a few bytes.  All lines that share one rare word meet in one
+task, and the comparing of their bitmaps there grows with the square of their
+number; what leaves the task in the first step does not.
 
 Odd input: null and empty texts and lines without a word are left as they are;
 of repeated lines in one document the first stays; an empty table stays empty;
-all columns of the input are kept.  Document ids must be unique.
+all columns of the input are kept.  Document ids must be unique integers; rows
+without one are left as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import zlib
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiframe.llm.near_dedup import hashed_words, small
 from sentiframe.sources.storage import materialize
 from sentiframe.sources.tables import read_table, spread
 
@@ -29,156 +40,232 @@ from sentiframe.sources.tables import read_table, spread
 SIMILAR = (4, 5)
 #: Words are counted in this many hash buckets to order them by rarity.
 BUCKETS = 1 << 16
-SPACE = r"[ \t-\r]+"
-PLACE = ["doc_id", "line_no"]
+#: Bytes of text taken apart at once, and rare words per shard, about.
+CHUNK_BYTES = 1 << 20
+SHARD_WORDS = 1_000_000
 
+LINE_SCHEMA = "doc_id long, line_no int, key_a long, key_b long, size int, bits long, more_bits long, rare binary, words binary"
+PLACE = ["doc_id", "line_no"]
+#: One rare word of one line: hash, the line, its size, the word's place in it, the line's bitmap, and
+#: whether the line still asks for earlier ones.  Words that share a hash only cost a look at more pairs.
+ENTRY = np.dtype([
+    ("word", "<u8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("size", "<i4"), ("at", "<i4"), ("bits", "<u8"), ("more_bits", "<u8"), ("asks", "?"),
+])
+#: Bytes kept of a rare word's hash.
+RARE_BYTES = 5
 
-def _ceil_div(a: Column, b: int) -> Column:
-    return F.floor((a + (b - 1)) / b).cast("int")
 
+def pack(rows: np.ndarray) -> bytes:
+    """Byte by byte across all rows, which compresses well."""
+    return zlib.compress(rows.view(np.uint8).reshape(len(rows), ENTRY.itemsize).T.tobytes(), 1)
 
-def _hashes(line: Column) -> Column:
-    """The distinct 64-bit word hashes of a line."""
-    words = F.array_remove(F.split(line, SPACE), "")
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(ENTRY.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(ENTRY).ravel()
 
-def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Rows (doc_id, line_no, line) of the lines that hold a word."""
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"[^ \t-\r]"))
 
+def _chunks(batches: Iterable[pd.DataFrame]) -> Iterator[list[tuple[int, bytes]]]:
+    """Documents (id, text) in lists of bounded size; a longer text stands alone."""
+    chunk, size = [], 0
+    for batch in batches:
+        for doc_id, text in batch.itertuples(index=False, name=None):
+            data = text.encode("utf-8", "surrogatepass")
+            if chunk and size + len(data) > CHUNK_BYTES:
+                yield chunk
+                chunk, size = [], 0
+            chunk.append((doc_id, data))
+            size += len(data)
+    if chunk:
+        yield chunk
 
-def rarity_order(lines: DataFrame) -> Column:
-    """An array constant: for each hash bucket its place from rare to frequent.
 
-    The driver sees one number per bucket, whatever the size of the corpus.
-    """
-    words = lines.select(F.explode(F.split("line", SPACE)).alias("word"))
-    buckets = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket"))
-    counted = {row["bucket"]: row["count"] for row in buckets.count().collect()}
-    places = [0] * BUCKETS
-    for place, bucket in enumerate(sorted(range(BUCKETS), key=lambda b: (counted.get(b, 0), b))):
-        places[bucket] = place - BUCKETS // 2
-    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<bigint>")
-
-
-def rare_first(line: Column, order: Column) -> Column:
-    """The line's words as numbers sorted from rare to frequent; equal words give equal numbers."""
-    return F.sort_array(F.transform(
-        _hashes(line),
-        lambda h: F.shiftleft(F.coalesce(F.get(order, h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")), F.lit(0)), 48)
-        .bitwiseOR(F.shiftrightunsigned(h, 16)),
-    ))
+def _count_buckets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many words of the partition fall into each bucket."""
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for chunk in _chunks(batches):
+        words, _ = hashed_words(b"\n".join(data for _, data in chunk))
+        counts += np.bincount((words & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+    yield pd.DataFrame({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _parity(words: Column, half: int) -> Column:
-    """Half of a bitmap of 128 bits; each bit tells whether an odd number of words fall on it."""
-    def bit(w: Column) -> Column:
-        mine = (F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(1)) == half).cast("long")
-        return F.call_function("shiftleft", mine, w.bitwiseAND(F.lit(63)).cast("int"))
+def rarity_order(texts: DataFrame) -> np.ndarray:
+    """For each hash bucket its place from rare to frequent.
 
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+    The driver sees one number per bucket, whatever the size of the corpus.
+    """
+    found = texts.mapInPandas(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    counts[found["bucket"].to_numpy(dtype=int)] = found["n"]
+    return np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64)
 
 
-def _needed(size_x: Column, size_y: Column) -> Column:
+def needed(size_x: np.ndarray, size_y: np.ndarray) -> np.ndarray:
     """Common words that two sets of these sizes need."""
     up, down = SIMILAR
-    return _ceil_div((size_x + size_y) * up, up + down)
-
-
-def _may_match(x: str, y: str) -> Column:
-    """Length and bitmap filters; neither ever rejects a similar pair."""
-    size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
-    up, down = SIMILAR
-    odd = sum(F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) for bits in ("bits_a", "bits_b"))
-    return (
-        (size_x * down >= size_y * up) & (size_y * down >= size_x * up)
-        & (size_x + size_y - odd >= 2 * _needed(size_x, size_y))
-    )
-
-
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Places of the later lines of pairs (late, early) whose full word sets are similar.
-
-    Only the lines that stand in a pair are fetched and taken apart.
+    return -(-(size_x + size_y) * up // (up + down))
+
+
+def _sketch(batches: Iterable[pd.DataFrame], order: np.ndarray) -> Iterator[pd.DataFrame]:
+    """One row per line with a word: its rarest words, all its words and what filters need."""
+    for chunk in _chunks(batches):
+        data = b"\n".join(text for _, text in chunk)
+        words, starts = hashed_words(data)
+        if not len(words):
+            continue
+        breaks = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10)
+        line = np.searchsorted(breaks, starts)
+        first_byte = np.cumsum([0] + [len(text) + 1 for _, text in chunk[:-1]])
+        first_line = np.searchsorted(breaks, first_byte)
+        # Equal words have equal numbers, and small numbers are rare words.
+        ranked = order[(words & np.uint64(BUCKETS - 1)).astype(np.int64)] << np.uint64(48) | words >> np.uint64(16)
+        by_line = np.lexsort((ranked, line))
+        ranked, line = ranked[by_line], line[by_line]
+        new = np.append(True, (np.diff(line) > 0) | (ranked[1:] != ranked[:-1]))
+        ranked, line = ranked[new], line[new]
+        start = np.flatnonzero(np.append(True, np.diff(line) > 0))
+        size = np.diff(np.append(start, len(line)))
+        mixed = (ranked ^ ranked >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        # A bitmap of 128 bits; each bit tells whether an odd number of words fall on it.
+        bit, upper = np.uint64(1) << (mixed >> np.uint64(58)), (mixed >> np.uint64(57) & np.uint64(1)) == 1
+        bits, more_bits = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), start) for half in (upper, ~upper))
+        doc = np.searchsorted(first_line, line[start], side="right") - 1
+        rare = size - -(-size * SIMILAR[0] // SIMILAR[1]) + 1
+        short = (mixed >> np.uint64(26)).astype("<u4")
+        hashed = mixed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - RARE_BYTES :]
+        ids = np.array([doc_id for doc_id, _ in chunk])
+        yield pd.DataFrame({
+            "doc_id": ids[doc], "line_no": line[start] - first_line[doc],
+            "key_a": np.add.reduceat(mixed, start).view(np.int64),
+            "key_b": np.add.reduceat(mixed * (mixed | np.uint64(1)), start).view(np.int64),
+            "size": size, "bits": bits.view(np.int64), "more_bits": more_bits.view(np.int64),
+            "rare": [hashed[at : at + n].tobytes() for at, n in zip(start, rare)],
+            "words": [np.sort(short[at : at + n]).tobytes() for at, n in zip(start, size)],
+        })
+
+
+def _entries(batches: Iterable[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
+    """The rare words of all lines of a batch, cut by shard."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        wide = np.zeros((sum(map(len, batch["rare"])) // RARE_BYTES, 8), dtype=np.uint8)
+        wide[:, :RARE_BYTES] = np.frombuffer(b"".join(batch["rare"]), dtype=np.uint8).reshape(-1, RARE_BYTES)
+        words, counts = wide.view("<u8").ravel(), batch["rare"].str.len().to_numpy() // RARE_BYTES
+        rows = np.zeros(len(words), dtype=ENTRY)
+        rows["word"], rows["at"] = words, np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+        for column in ("doc_id", "line_no", "size", "asks"):
+            rows[column] = np.repeat(batch[column].to_numpy(), counts)
+        for column in ("bits", "more_bits"):
+            rows[column] = np.repeat(batch[column].to_numpy().view(np.uint64), counts)
+        shard = words * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        shard = (shard * np.uint64(shards) >> np.uint64(32)).astype(int)
+        order = np.argsort(shard, kind="stable")
+        edges = np.searchsorted(shard[order], np.arange(shards + 1))
+        parts = [(s, rows[order[x:y]]) for s, (x, y) in enumerate(zip(edges, edges[1:])) if y > x]
+        yield pd.DataFrame({"shard": [s for s, _ in parts], "entries": [pack(part) for _, part in parts]})
+
+
+def _pairs(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places (late, early) in rows sorted by word and line that pass all filters, and how many bits differ.
+
+    Only lines that still ask are late ones.
     """
-    pairs = materialize(pairs, "line-pairs")
-    asked = pairs.select(F.explode(F.array("late", "early")).alias("place")).distinct()
-    lines = materialize(sets.select("place", "line").join(asked, "place", "left_semi"), "paired-lines")
-    both = (
-        pairs.join(lines.select(F.col("place").alias("late"), F.col("line").alias("late_line")), "late")
-        .join(lines.select(F.col("place").alias("early"), F.col("line").alias("early_line")), "early")
-        .select("late", _hashes(F.col("late_line")).alias("late_words"), _hashes(F.col("early_line")).alias("early_words"))
+    first = np.flatnonzero(np.append(True, rows["word"][1:] != rows["word"][:-1]))
+    group = np.diff(np.append(first, len(rows)))
+    place = np.arange(len(rows)) - np.repeat(first, group)
+    late = np.flatnonzero(rows["asks"])
+    for step in range(1, int(group.max(initial=0))):
+        late = late[place[late] >= step]
+        if not len(late):
+            return
+        x, y = rows[late], rows[late - step]
+        size_x, size_y, least = x["size"], y["size"], needed(x["size"], y["size"])
+        odd = np.bitwise_count(x["bits"] ^ y["bits"]) + np.bitwise_count(x["more_bits"] ^ y["more_bits"])
+        room = np.minimum(x["at"], y["at"]) + np.minimum(size_x - x["at"], size_y - y["at"])
+        up, down = SIMILAR
+        fits = (size_x * down >= size_y * up) & (size_y * down >= size_x * up) & (room >= least) & (size_x + size_y - odd >= 2 * least)
+        if fits.any():
+            yield late[fits], late[fits] - step, odd[fits]
+
+
+def _candidates(packed: pd.DataFrame, best_only: bool) -> pd.DataFrame:
+    """Pairs of lines of one shard; with ``best_only`` one per line and word, the one with most equal bits."""
+    rows = np.concatenate([unpack(data) for data in packed["entries"]])
+    rows = rows[np.lexsort((rows["line_no"], rows["doc_id"], rows["word"]))]
+    found = [np.concatenate(part) for part in zip(*_pairs(rows))] or [np.zeros(0, dtype=int)] * 3
+    late, early, odd = found
+    if best_only:
+        order = np.lexsort((early, odd, late))
+        late, early = late[order], early[order]
+        chosen = np.append(True, late[1:] != late[:-1])[: len(late)]
+        late, early = late[chosen], early[chosen]
+    x, y = rows[late], rows[early]
+    pairs = pd.DataFrame({"doc_id": x["doc_id"], "line_no": x["line_no"], "early_doc": y["doc_id"], "early_line": y["line_no"]})
+    return pairs.drop_duplicates()
+
+
+def _similar(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch["words"], batch["early_words"]):
+            x, y = np.frombuffer(x, dtype="<u4"), np.frombuffer(y, dtype="<u4")
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(common * SIMILAR[1] >= (len(x) + len(y) - common) * SIMILAR[0])
+        yield batch.loc[keep, PLACE]
+
+
+def verify(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Places of the later lines of pairs whose full word sets are similar."""
+    pairs = materialize(pairs.distinct(), "line-pairs")
+    early = ["early_doc", "early_line"]
+    asked = pairs.select(*PLACE).union(pairs.select(*early)).distinct()
+    words = materialize(
+        lines.select(*PLACE, "words").join(small(materialize(asked, "paired-places")), PLACE, "left_semi"), "paired-lines"
     )
-    common = F.size(F.array_intersect("late_words", "early_words"))
-    every = F.size("late_words") + F.size("early_words") - common
-    return both.where(common * SIMILAR[1] >= every * SIMILAR[0]).select(F.col("late").alias("place")).distinct()
+    both = pairs.join(words, PLACE).join(words.toDF(*early, "early_words"), early)
+    return both.select(*PLACE, "words", "early_words").mapInPandas(_similar, "doc_id long, line_no int").distinct()
 
 
-def similar_sets(sets: DataFrame, order: Column) -> DataFrame:
-    """Places of the word sets that have an earlier similar set."""
-    sized = sets.select("place", rare_first(F.col("line"), order).alias("words")).select(
-        "place", "words", F.size("words").alias("size")
-    )
-    prefix = F.slice("words", F.lit(1), F.col("size") - _ceil_div(F.col("size") * SIMILAR[0], SIMILAR[1]) + 1)
-    lines = materialize(
-        sized.select(
-            F.struct(
-                "place", "size",
-                _parity(F.col("words"), 0).alias("bits_a"), _parity(F.col("words"), 1).alias("bits_b"),
-            ).alias("line"),
-            prefix.alias("rare"),
-        ),
-        "line-prefixes",
-    )
-    entries = lines.select("line", F.posexplode("rare").alias("at", "word"))
-    shared = entries.groupBy("word").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1")
-    hits = materialize(entries.join(shared, "word"), "line-words")
+def similar_lines(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """Places of the lines that have an earlier similar line with another word set; ``copies`` take no part."""
+    n_words = lines.agg(F.sum(F.length("rare") / RARE_BYTES)).first()[0] or 0
+    shards = 1 + int(n_words) // SHARD_WORDS
+    rows = lines.select(*PLACE, "size", "bits", "more_bits", "rare").join(small(copies), PLACE, "left_anti")
 
-    with_first = hits.where((F.col("line.place") != F.col("first.place")) & _may_match("line", "first")).select(
-        F.col("line.place").alias("late"), F.col("first.place").alias("early")
-    )
-    settled = materialize(verify(with_first.distinct(), sets), "lines-settled")
-
-    wide = hits.where("n > 2")
-    open_lines = wide.join(settled, F.col("line.place") == settled["place"], "left_anti")
-    x = open_lines.select("word", "at", "line").alias("x")
-    y = wide.where("line.place <> first.place").select("word", "at", "line").alias("y")
-    size_x, size_y = F.col("x.line.size"), F.col("y.line.size")
-    room = F.least("x.at", "y.at") + F.least(size_x - F.col("x.at"), size_y - F.col("y.at"))
-    others = x.join(
-        y,
-        (F.col("x.word") == F.col("y.word")) & (F.col("y.line.place") < F.col("x.line.place"))
-        & _may_match("x.line", "y.line") & (room >= _needed(size_x, size_y)),
-    ).select(F.col("x.line.place").alias("late"), F.col("y.line.place").alias("early"))
-    return settled.union(verify(others.distinct(), sets))
+    def candidates(asking: DataFrame, best_only: bool) -> DataFrame:
+        entries = asking.mapInPandas(lambda batches: _entries(batches, shards), "shard int, entries binary")
+        return entries.groupBy("shard").applyInPandas(
+            lambda packed: _candidates(packed, best_only), "doc_id long, line_no int, early_doc long, early_line int"
+        )
+
+    settled = materialize(verify(candidates(rows.withColumn("asks", F.lit(True)), True), lines), "lines-settled")
+    marked = rows.join(small(settled.withColumn("settled", F.lit(True))), PLACE, "left")
+    rest = candidates(marked.select(*rows.columns, F.col("settled").isNull().alias("asks")), False)
+    return settled.union(verify(rest, lines))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, line_no) of all lines to remove."""
-    lines = split_lines(docs, doc_id, text)
-    order = rarity_order(lines)
-    hashed = lines.select(*PLACE, "line", F.sort_array(_hashes(F.col("line"))).alias("words")).select(
-        F.struct(*PLACE).alias("place"), "line",
-        F.xxhash64("words").alias("key_a"), F.xxhash64(F.lit(1), "words").alias("key_b"),
-    )
-    first = hashed.groupBy("key_a", "key_b").agg(F.min(F.struct("place", "line")).alias("first"))
-    sets = materialize(first.select("key_a", "key_b", "first.place", "first.line"), "line-sets")
-    late = similar_sets(sets, order)
-    marked = sets.join(late.withColumn("late", F.lit(True)), "place", "left").select(
-        "key_a", "key_b", F.col("place").alias("first"), F.coalesce("late", F.lit(False)).alias("late")
-    )
-    return (
-        hashed.select("place", "key_a", "key_b").join(marked, ["key_a", "key_b"])
-        .where("late OR place <> first").select("place.*")
+    usable = F.col(doc_id).isNotNull() & F.col(text).isNotNull()
+    texts = docs.where(usable).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    order = rarity_order(texts)
+    lines = materialize(texts.mapInPandas(lambda batches: _sketch(batches, order), LINE_SCHEMA), "lines")
+    keys = ["key_a", "key_b"]
+    groups = lines.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = materialize(groups, "repeated-sets")
+    copies = materialize(
+        lines.select(*PLACE, *keys).join(small(repeated), keys).where(F.struct(*PLACE) != F.col("first")).select(*PLACE), "copied-lines"
     )
+    return copies.union(similar_lines(lines, copies))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without their repeated lines, and ``n_removed``, how many that were."""
     removed = materialize(repeated_lines(docs, doc_id, text), "lines-removed")
-    by_doc = removed.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line_no").alias("_lines"))
+    by_doc = small(materialize(
+        removed.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line_no").alias("_lines")), "lines-by-document"
+    ))
     rest = F.array_join(
         F.filter(F.split(text, "\n"), lambda line, at: ~F.coalesce(F.array_contains("_lines", at), F.lit(False))), "\n"
     )
