@@ -7,14 +7,16 @@ their rarest words (prefix filter), be about as long (length filter), leave room
 for enough common words (positional filter) and agree in most bits of a parity
 bitmap.  What remains is verified on the full word sets.
 
-Lines with equal word sets are joined as one.  Each line first asks for the most
-promising earlier line that each of its rare words leads to; only lines that this
-does not settle ask for all others.
+The rarest common word of two similar lines lies in the prefix of both, and their
+second rarest at most one word behind it.  So where the first is a word of many
+lines, lines meet by the pair of both words instead, which far fewer lines share.
 
-Rare words travel in packed arrays, cut into shards by ranges of their hashes, so
-a shuffled word costs a few bytes.  All lines that share one rare word meet in one
-task, and the comparing of their bitmaps there grows with the square of their
-number; what leaves the task in the first step does not.
+Lines with equal word sets are joined as one.  Each line first asks, per key, for
+the nearest earlier line that passes all filters.  Only lines that found some, none
+of them similar, ask for all others.
+
+Keys travel in packed arrays, cut into shards by ranges of their hashes, so a
+shuffled key costs a few bytes.  All lines that share one key meet in one task.
 
 Odd input: null and empty texts and lines without a word are left as they are;
 of repeated lines in one document the first stays; an empty table stays empty;
@@ -40,16 +42,25 @@ from sentiframe.sources.tables import read_table, spread
 SIMILAR = (4, 5)
 #: Words are counted in this many hash buckets to order them by rarity.
 BUCKETS = 1 << 16
-#: Bytes of text taken apart at once, and rare words per shard, about.
+#: Bytes of text taken apart at once, and keys per shard, about.
 CHUNK_BYTES = 1 << 20
-SHARD_WORDS = 1_000_000
-
-LINE_SCHEMA = "doc_id long, line_no int, key_a long, key_b long, size int, bits long, more_bits long, rare binary, words binary"
+SHARD_KEYS = 1_000_000
+#: A word bucket with more words than this is frequent: its lines meet by pairs of words.
+FREQUENT = 2_000
+#: Lines of fewer words are only ever similar to lines with the same words.
+SMALLEST = 4
+#: Lines up to the second size meet by pairs, lines from the first size on by single words among themselves.
+#: Similar lines are so close in size that both always have one of the two in common.
+LONG = (80, 125)
+#: When few lines ask for all others, keys that none of them has are left out by a bitmap of this many bits.
+ASKED_BITS = 1 << 22
+
+LINE_SCHEMA = "doc_id long, line_no int, key_a long, key_b long, size int, bits long, more_bits long, n_rare int, rare binary, words binary"
 PLACE = ["doc_id", "line_no"]
-#: One rare word of one line: hash, the line, its size, the word's place in it, the line's bitmap, and
-#: whether the line still asks for earlier ones.  Words that share a hash only cost a look at more pairs.
+#: One key of one line: hash, the line, its size, the place of the key's first word in it, the line's bitmap,
+#: and whether the line still asks for earlier ones.  Keys that share a hash only cost a look at more pairs.
 ENTRY = np.dtype([
-    ("word", "<u8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("size", "<i4"), ("at", "<i4"), ("bits", "<u8"), ("more_bits", "<u8"), ("asks", "?"),
+    ("key", "<u8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("size", "<i4"), ("at", "<i4"), ("bits", "<u8"), ("more_bits", "<u8"), ("asks", "?"),
 ])
 #: Bytes kept of a rare word's hash.
 RARE_BYTES = 5
@@ -89,15 +100,15 @@ def _count_buckets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def rarity_order(texts: DataFrame) -> np.ndarray:
-    """For each hash bucket its place from rare to frequent.
+def rarity_order(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """For each hash bucket its place from rare to frequent, and the first place of a frequent bucket.
 
     The driver sees one number per bucket, whatever the size of the corpus.
     """
     found = texts.mapInPandas(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS, dtype=np.int64)
     counts[found["bucket"].to_numpy(dtype=int)] = found["n"]
-    return np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64)
+    return np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64), int((counts <= FREQUENT).sum())
 
 
 def needed(size_x: np.ndarray, size_y: np.ndarray) -> np.ndarray:
@@ -106,8 +117,11 @@ def needed(size_x: np.ndarray, size_y: np.ndarray) -> np.ndarray:
     return -(-(size_x + size_y) * up // (up + down))
 
 
-def _sketch(batches: Iterable[pd.DataFrame], order: np.ndarray) -> Iterator[pd.DataFrame]:
-    """One row per line with a word: its rarest words, all its words and what filters need."""
+def _sketch(batches: Iterable[pd.DataFrame], order: np.ndarray, frequent: int) -> Iterator[pd.DataFrame]:
+    """One row per line with a word: its rarest words, all its words and what filters need.
+
+    The rarest words are the prefix and one more; ``n_rare`` of them are not frequent.
+    """
     for chunk in _chunks(batches):
         data = b"\n".join(text for _, text in chunk)
         words, starts = hashed_words(data)
@@ -130,7 +144,8 @@ def _sketch(batches: Iterable[pd.DataFrame], order: np.ndarray) -> Iterator[pd.D
         bit, upper = np.uint64(1) << (mixed >> np.uint64(58)), (mixed >> np.uint64(57) & np.uint64(1)) == 1
         bits, more_bits = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), start) for half in (upper, ~upper))
         doc = np.searchsorted(first_line, line[start], side="right") - 1
-        rare = size - -(-size * SIMILAR[0] // SIMILAR[1]) + 1
+        rare = np.where(size < SMALLEST, 0, size - -(-size * SIMILAR[0] // SIMILAR[1]) + 2)
+        n_rare = np.add.reduceat(ranked >> np.uint64(48) < frequent, start, dtype=int)
         short = (mixed >> np.uint64(26)).astype("<u4")
         hashed = mixed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - RARE_BYTES :]
         ids = np.array([doc_id for doc_id, _ in chunk])
@@ -138,70 +153,119 @@ def _sketch(batches: Iterable[pd.DataFrame], order: np.ndarray) -> Iterator[pd.D
             "doc_id": ids[doc], "line_no": line[start] - first_line[doc],
             "key_a": np.add.reduceat(mixed, start).view(np.int64),
             "key_b": np.add.reduceat(mixed * (mixed | np.uint64(1)), start).view(np.int64),
-            "size": size, "bits": bits.view(np.int64), "more_bits": more_bits.view(np.int64),
+            "size": size, "n_rare": n_rare, "bits": bits.view(np.int64), "more_bits": more_bits.view(np.int64),
             "rare": [hashed[at : at + n].tobytes() for at, n in zip(start, rare)],
             "words": [np.sort(short[at : at + n]).tobytes() for at, n in zip(start, size)],
         })
 
 
-def _entries(batches: Iterable[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
-    """The rare words of all lines of a batch, cut by shard."""
+def _keys(words: np.ndarray, counts: np.ndarray, sizes: np.ndarray, n_rare: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys of lines, the line of each and the place of its first word in the line.
+
+    ``words`` holds the rarest words of all lines one after another, ``counts`` how many each has.
+    """
+    first = np.cumsum(counts) - counts
+    line = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(words)) - first[line]
+    in_prefix = at < counts[line] - 1
+    rare = at < n_rare[line]
+    single = np.flatnonzero(in_prefix & rare)
+    long = np.flatnonzero(in_prefix & ~rare & (sizes[line] >= LONG[0]))
+    keys, places = [words[single], ~words[long]], [single, long]
+    left = np.flatnonzero(in_prefix & ~rare & (sizes[line] <= LONG[1]))
+    step = 1
+    while len(left):
+        keys.append((words[left] * np.uint64(0x9E3779B97F4A7C15)) ^ words[left + step])
+        places.append(left)
+        step += 1
+        left = left[at[left] + step < counts[line[left]]]
+    place = np.concatenate(places)
+    return np.concatenate(keys), line[place], at[place]
+
+
+def _line_keys(lines: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    wide = np.zeros((sum(map(len, lines["rare"])) // RARE_BYTES, 8), dtype=np.uint8)
+    wide[:, :RARE_BYTES] = np.frombuffer(b"".join(lines["rare"]), dtype=np.uint8).reshape(-1, RARE_BYTES)
+    counts = lines["rare"].str.len().to_numpy() // RARE_BYTES
+    return _keys(wide.view("<u8").ravel(), counts, lines["size"].to_numpy(), lines["n_rare"].to_numpy())
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    return keys * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+
+
+def _asked_bits(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            yield pd.DataFrame({"bit": np.unique(_mixed(_line_keys(batch)[0]) % np.uint64(ASKED_BITS)).astype(int)})
+
+
+def _entries(batches: Iterable[pd.DataFrame], shards: int, asked: np.ndarray | None) -> Iterator[pd.DataFrame]:
+    """The keys of all lines of a batch, cut by shard; with ``asked`` only keys whose bit is set."""
     for batch in batches:
         if not len(batch):
             continue
-        wide = np.zeros((sum(map(len, batch["rare"])) // RARE_BYTES, 8), dtype=np.uint8)
-        wide[:, :RARE_BYTES] = np.frombuffer(b"".join(batch["rare"]), dtype=np.uint8).reshape(-1, RARE_BYTES)
-        words, counts = wide.view("<u8").ravel(), batch["rare"].str.len().to_numpy() // RARE_BYTES
-        rows = np.zeros(len(words), dtype=ENTRY)
-        rows["word"], rows["at"] = words, np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys, line, at = _line_keys(batch)
+        if asked is not None:
+            wanted = asked[(_mixed(keys) % np.uint64(ASKED_BITS)).astype(int)]
+            keys, line, at = keys[wanted], line[wanted], at[wanted]
+        rows = np.zeros(len(keys), dtype=ENTRY)
+        rows["key"], rows["at"] = keys, at
         for column in ("doc_id", "line_no", "size", "asks"):
-            rows[column] = np.repeat(batch[column].to_numpy(), counts)
+            rows[column] = batch[column].to_numpy()[line]
         for column in ("bits", "more_bits"):
-            rows[column] = np.repeat(batch[column].to_numpy().view(np.uint64), counts)
-        shard = words * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        shard = (shard * np.uint64(shards) >> np.uint64(32)).astype(int)
+            rows[column] = batch[column].to_numpy().view(np.uint64)[line]
+        shard = (_mixed(keys) * np.uint64(shards) >> np.uint64(32)).astype(int)
         order = np.argsort(shard, kind="stable")
         edges = np.searchsorted(shard[order], np.arange(shards + 1))
         parts = [(s, rows[order[x:y]]) for s, (x, y) in enumerate(zip(edges, edges[1:])) if y > x]
         yield pd.DataFrame({"shard": [s for s, _ in parts], "entries": [pack(part) for _, part in parts]})
 
 
-def _pairs(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Places (late, early) in rows sorted by word and line that pass all filters, and how many bits differ.
+def _fitting(rows: dict[str, np.ndarray], late: np.ndarray, early: np.ndarray) -> np.ndarray:
+    """Which pairs of places pass all filters."""
+    size_x, size_y = rows["size"][late], rows["size"][early]
+    at_x, at_y = rows["at"][late], rows["at"][early]
+    least = needed(size_x, size_y)
+    odd = sum(np.bitwise_count(rows[bits][late] ^ rows[bits][early]).astype(int) for bits in ("bits", "more_bits"))
+    room = np.minimum(at_x, at_y) + np.minimum(size_x - at_x, size_y - at_y)
+    up, down = SIMILAR
+    alike = (size_x * down >= size_y * up) & (size_y * down >= size_x * up)
+    return alike & (room >= least) & (size_x + size_y - odd >= 2 * least)
+
+
+def _pairs(rows: dict[str, np.ndarray], nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Fitting pairs (late, early) of places in rows sorted by key and line: the nearest per late one, or all.
 
     Only lines that still ask are late ones.
     """
-    first = np.flatnonzero(np.append(True, rows["word"][1:] != rows["word"][:-1]))
-    group = np.diff(np.append(first, len(rows)))
-    place = np.arange(len(rows)) - np.repeat(first, group)
-    late = np.flatnonzero(rows["asks"])
-    for step in range(1, int(group.max(initial=0))):
-        late = late[place[late] >= step]
-        if not len(late):
-            return
-        x, y = rows[late], rows[late - step]
-        size_x, size_y, least = x["size"], y["size"], needed(x["size"], y["size"])
-        odd = np.bitwise_count(x["bits"] ^ y["bits"]) + np.bitwise_count(x["more_bits"] ^ y["more_bits"])
-        room = np.minimum(x["at"], y["at"]) + np.minimum(size_x - x["at"], size_y - y["at"])
-        up, down = SIMILAR
-        fits = (size_x * down >= size_y * up) & (size_y * down >= size_x * up) & (room >= least) & (size_x + size_y - odd >= 2 * least)
-        if fits.any():
-            yield late[fits], late[fits] - step, odd[fits]
-
-
-def _candidates(packed: pd.DataFrame, best_only: bool) -> pd.DataFrame:
-    """Pairs of lines of one shard; with ``best_only`` one per line and word, the one with most equal bits."""
-    rows = np.concatenate([unpack(data) for data in packed["entries"]])
-    rows = rows[np.lexsort((rows["line_no"], rows["doc_id"], rows["word"]))]
-    found = [np.concatenate(part) for part in zip(*_pairs(rows))] or [np.zeros(0, dtype=int)] * 3
-    late, early, odd = found
-    if best_only:
-        order = np.lexsort((early, odd, late))
-        late, early = late[order], early[order]
-        chosen = np.append(True, late[1:] != late[:-1])[: len(late)]
-        late, early = late[chosen], early[chosen]
-    x, y = rows[late], rows[early]
-    pairs = pd.DataFrame({"doc_id": x["doc_id"], "line_no": x["line_no"], "early_doc": y["doc_id"], "early_line": y["line_no"]})
+    n = len(rows["key"])
+    first = np.flatnonzero(np.append(True, rows["key"][1:] != rows["key"][:-1]))
+    place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
+    late, step = np.flatnonzero(rows["asks"] & (place > 0)), 1
+    # All late lines look one line further back at a time, until going through them one by one takes fewer turns.
+    while len(late) and len(late) >= place[late].max() - step:
+        fits = _fitting(rows, late, late - step)
+        yield late[fits], late[fits] - step
+        step += 1
+        late = late[(place[late] >= step) & ~(fits & nearest)]
+    for x in late:
+        early = np.arange(x - place[x], x - step + 1)
+        early = early[_fitting(rows, np.array([x]), early)]
+        early = early[-1:] if nearest else early
+        yield np.repeat(x, len(early)), early
+
+
+def _candidates(packed: pd.DataFrame, nearest: bool) -> pd.DataFrame:
+    """Pairs of lines of one shard that pass all filters."""
+    entries = np.concatenate([unpack(data) for data in packed["entries"]])
+    entries = entries[np.lexsort((entries["line_no"], entries["doc_id"], entries["key"]))]
+    rows = {name: np.ascontiguousarray(entries[name]) for name in ENTRY.names}
+    late, early = [np.concatenate(part) for part in zip(*_pairs(rows, nearest))] or [np.zeros(0, dtype=int)] * 2
+    pairs = pd.DataFrame({
+        "doc_id": rows["doc_id"][late], "line_no": rows["line_no"][late],
+        "early_doc": rows["doc_id"][early], "early_line": rows["line_no"][early],
+    })
     return pairs.drop_duplicates()
 
 
@@ -229,28 +293,34 @@ def verify(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, copies: DataFrame) -> DataFrame:
     """Places of the lines that have an earlier similar line with another word set; ``copies`` take no part."""
-    n_words = lines.agg(F.sum(F.length("rare") / RARE_BYTES)).first()[0] or 0
-    shards = 1 + int(n_words) // SHARD_WORDS
-    rows = lines.select(*PLACE, "size", "bits", "more_bits", "rare").join(small(copies), PLACE, "left_anti")
-
-    def candidates(asking: DataFrame, best_only: bool) -> DataFrame:
-        entries = asking.mapInPandas(lambda batches: _entries(batches, shards), "shard int, entries binary")
+    rows = lines.where(F.col("size") >= SMALLEST).select(*PLACE, "size", "bits", "more_bits", "n_rare", "rare")
+    rows = rows.join(small(copies), PLACE, "left_anti")
+    in_prefix = F.length("rare") / RARE_BYTES - 1
+    pairs = F.when(F.col("size") <= LONG[1], in_prefix * (in_prefix + 1) / 2).otherwise(in_prefix)
+    shards = 1 + int(rows.agg(F.sum(pairs)).first()[0] or 0) // SHARD_KEYS
+
+    def candidates(asking: DataFrame, nearest: bool, asked: np.ndarray | None = None) -> DataFrame:
+        entries = asking.mapInPandas(lambda batches: _entries(batches, shards, asked), "shard int, entries binary")
         return entries.groupBy("shard").applyInPandas(
-            lambda packed: _candidates(packed, best_only), "doc_id long, line_no int, early_doc long, early_line int"
+            lambda packed: _candidates(packed, nearest), "doc_id long, line_no int, early_doc long, early_line int"
         )
 
-    settled = materialize(verify(candidates(rows.withColumn("asks", F.lit(True)), True), lines), "lines-settled")
-    marked = rows.join(small(settled.withColumn("settled", F.lit(True))), PLACE, "left")
-    rest = candidates(marked.select(*rows.columns, F.col("settled").isNull().alias("asks")), False)
-    return settled.union(verify(rest, lines))
+    nearest = materialize(candidates(rows.withColumn("asks", F.lit(True)), True), "nearest-lines")
+    settled = materialize(verify(nearest, lines), "lines-settled")
+    open_ = materialize(nearest.select(*PLACE).distinct().join(settled, PLACE, "left_anti"), "lines-open")
+    marked = rows.join(small(open_.withColumn("asks", F.lit(True))), PLACE, "left").fillna(False, ["asks"])
+    bits = marked.where("asks").mapInPandas(_asked_bits, "bit int").distinct().toPandas()["bit"].to_numpy(dtype=int)
+    asked = np.zeros(ASKED_BITS, dtype=bool)
+    asked[bits] = True
+    return settled.union(verify(candidates(marked, False, asked), lines))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, line_no) of all lines to remove."""
     usable = F.col(doc_id).isNotNull() & F.col(text).isNotNull()
     texts = docs.where(usable).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    order = rarity_order(texts)
-    lines = materialize(texts.mapInPandas(lambda batches: _sketch(batches, order), LINE_SCHEMA), "lines")
+    order, frequent = rarity_order(texts)
+    lines = materialize(texts.mapInPandas(lambda batches: _sketch(batches, order, frequent), LINE_SCHEMA), "lines")
     keys = ["key_a", "key_b"]
     groups = lines.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = materialize(groups, "repeated-sets")
