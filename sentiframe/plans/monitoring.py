@@ -81,6 +81,37 @@ def title_prior_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drifting_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles ranked by how far their unlabelled reviews' predictions lie from their training labels.
+
+    The size of a difference is one division of whole numbers, so titles with equal
+    differences tie exactly and are ranked by id.  The ranking sorts one row per
+    title.
+    """
+    model = train_review_classifier(spark, data_dir).model
+    scored = scoring.predict_text(
+        model, keyed_reviews(spark, data_dir, "review_unlabeled"), "review", "_row", carry=("title_id",)
+    )
+    predicted = scored.groupBy("title_id").agg(
+        F.count("*").alias("n_unlabeled"), F.count_if(F.col("prediction") == 1.0).alias("_new")
+    )
+    labelled = (
+        read_table(spark, data_dir, "review_train").where(is_valid_label(F.col("sentiment"))).groupBy("title_id")
+        .agg(F.count("*").alias("n_train"), F.count_if(parse_label(F.col("sentiment")) == 1.0).alias("_old"))
+    )
+    both = labelled.join(predicted, "title_id").withColumn(
+        "_gap", F.abs(F.col("_new") * F.col("n_train") - F.col("_old") * F.col("n_unlabeled"))
+    ).withColumn("_size", F.col("_gap") / (F.col("n_train") * F.col("n_unlabeled")))
+    shares = both.withColumn("train_positive_share", F.col("_old") / F.col("n_train")).withColumn(
+        "unlabeled_positive_share", F.col("_new") / F.col("n_unlabeled")
+    )
+    return shares.select(
+        "title_id", "n_train", "train_positive_share", "n_unlabeled", "unlabeled_positive_share",
+        (F.col("unlabeled_positive_share") - F.col("train_positive_share")).alias("difference"),
+        F.row_number().over(Window.orderBy(F.desc("_size"), "title_id")).alias("rank"),
+    )
+
+
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year, how a model of all earlier reviews does on that year's.
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from sentiframe.operators import corpus, features
 from sentiframe.operators import model as nb
 from sentiframe.operators.approx import approximate_top_terms
+from sentiframe.operators.incremental import TermStatisticsStore
 from sentiframe.plans import documents, files, reviews
+from sentiframe.sources.storage import new_folder
 from sentiframe.sources.tables import read_table
 
 from . import brute_force as bf
@@ -128,9 +130,6 @@ def test_refresh_equals_training_on_both_tables(spark, sf):
 
 
 def test_store_counts_a_batch_once(spark, sf):
-    from sentiframe.operators.incremental import TermStatisticsStore
-    from sentiframe.sources.storage import new_folder
-
     store = TermStatisticsStore(new_folder(spark, "test-store"))
     rows = corpus.training_rows(read_table(spark, sf, "review_test"))
     assert store.merge(spark, "b1", rows) == 1
@@ -139,6 +138,20 @@ def test_store_counts_a_batch_once(spark, sf):
     assert counts[0.0] + counts[1.0] == rows.count()
 
 
+def test_store_merges_runs_in_levels(spark):
+    store = TermStatisticsStore(new_folder(spark, "test-store"), fan_in=2)
+    expected = Counter()
+    for batch in range(5):
+        terms = ["always", f"every{batch % 3}", f"only{batch}"]
+        expected.update(terms)
+        rows = spark.createDataFrame([(float(batch % 2), terms)], "label double, terms array<string>")
+        assert store.merge(spark, f"b{batch}", rows) == batch + 1
+    assert {r.term: r.occurrences for r in store.statistics(spark).collect()} == expected
+    assert store.class_counts(spark) == {0.0: 3, 1.0: 2}
+    # One run holds the first four batches; the last batch stands alone.
+    assert sorted((r.level, r.number) for r in store.runs_in_force(spark).collect()) == [(0, 4), (2, 0)]
+
+
 def test_smoothing_sweep_matches_holdout(spark, sf):
     sweep = {r.alpha: r for r in reviews.smoothing_sweep(spark, sf).collect()}
     assert sorted(sweep) == [0.1, 0.5, 0.84, 1.0, 2.0]
