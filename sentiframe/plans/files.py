@@ -28,7 +28,7 @@ from sentiframe.sources.review_files import (
     write_text_lines,
 )
 from sentiframe.sources.storage import materialize, new_folder
-from sentiframe.sources.tables import read_table, spread, with_row_key
+from sentiframe.sources.tables import deal_out, read_table, with_row_key
 
 LABEL_COLUMN = "sentiment"
 
@@ -68,9 +68,9 @@ def _parsed(raw: DataFrame) -> DataFrame:
     """The file parsed once and kept as Parquet.
 
     One task parses a file, because a record may span lines; the rows are then
-    spread, so that every core takes part in analysing even a single large file.
+    deal_out, so that every core takes part in analysing even a single large file.
     """
-    return materialize(spread(raw.select("id", LABEL_COLUMN, "review")), "parsed-review-file")
+    return materialize(deal_out(raw.select("id", LABEL_COLUMN, "review")), "parsed-review-file")
 
 
 def _labelled_file(spark: SparkSession, path: str) -> DataFrame:
@@ -113,7 +113,7 @@ def train_review_model(spark: SparkSession, train_path: str, model_path: str) ->
 
 def evaluate_rows(model: nb.NaiveBayesModel, rows: DataFrame) -> DataFrame:
     """``evaluate_holdout``'s one-row report for labelled ``id, sentiment, review`` rows."""
-    keyed = spread(with_row_key(rows))
+    keyed = deal_out(with_row_key(rows), "_row")
     valid = is_valid_label(F.col(LABEL_COLUMN))
     excluded = keyed.where(~valid).count()
     test = keyed.where(valid).withColumn("label", parse_label(F.col(LABEL_COLUMN)))

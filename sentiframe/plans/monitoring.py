@@ -136,10 +136,8 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         results.append((year, sum(seen.values()), sum(sizes[year].values()), *metrics))
         if year != max(sizes):
             of_year = features.term_statistics(corpus.training_rows(rows))
-            if statistics is not None:
-                both = statistics.unionByName(of_year)
-                of_year = both.groupBy("term").agg(*[F.sum(c).alias(c) for c in both.columns if c != "term"])
-            statistics = materialize(of_year, "statistics-until-year")
+            known = of_year if statistics is None else features.added_statistics(statistics, of_year)
+            statistics = materialize(known, "statistics-until-year")
         seen = {label: n + sizes[year][label] for label, n in seen.items()}
     return spark.createDataFrame(
         results,
