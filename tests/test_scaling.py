@@ -33,3 +33,14 @@ def test_rows_of_one_row_group_are_spread(spark, folder):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sum(sizes) == 4000
     assert max(sizes) < 1000
+
+
+def test_vectors_do_not_shuffle_terms_to_the_vocabulary(spark, folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reviews.tfidf_vectors(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
