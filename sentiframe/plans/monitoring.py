@@ -17,7 +17,7 @@ from sentiframe.operators import corpus, evaluation, features, scoring
 from sentiframe.operators import model as nb
 from sentiframe.plans.reviews import keyed_reviews, review_vocabulary, train_review_classifier, valid_test_rows
 from sentiframe.sources.storage import materialize, new_folder
-from sentiframe.sources.tables import read_table, spread
+from sentiframe.sources.tables import deal_out, read_table, spread
 
 #: Terms named as the reasons of one prediction.
 REASONS = 5
@@ -36,8 +36,8 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     new = read_table(spark, data_dir, "review_unlabeled")
     n_train, n_new = sum(fitted.counts.values()), new.count()
     vocabulary = fitted.vocabulary.select("term", F.col("df").alias("train_df"))
-    found = spread(new).select(F.explode(F.array_distinct(analyze(F.col("review")))).alias("term"))
-    seen = found.join(vocabulary, "term", "left_semi").groupBy("term").agg(F.count("*").alias("unlabeled_df"))
+    found = deal_out(new).select(F.explode(F.array_distinct(analyze(F.col("review")))).alias("term"))
+    seen = found.join(nb.broadcast_if_small(vocabulary.select("term")), "term", "left_semi").groupBy("term").agg(F.count("*").alias("unlabeled_df"))
 
     def times(count: str, n: int) -> Column:
         return F.col(count).cast("decimal(19,0)") * F.lit(max(n, 1)).cast("decimal(18,0)")
