@@ -17,7 +17,7 @@ from sentiframe.operators import corpus, evaluation, features, scoring
 from sentiframe.operators import model as nb
 from sentiframe.plans.reviews import keyed_reviews, review_vocabulary, train_review_classifier, valid_test_rows
 from sentiframe.sources.storage import materialize, new_folder
-from sentiframe.sources.tables import deal_out, read_table, spread
+from sentiframe.sources.tables import deal_out, read_table
 
 #: Terms named as the reasons of one prediction.
 REASONS = 5
@@ -182,7 +182,8 @@ def self_train_with_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out results of the model before and after it learns from its own labels.
 
     The second model is fitted on the training reviews and on all unlabelled
-    reviews with the labels that the first one predicts; it is stored.
+    reviews with the labels that the first one predicts; it is stored.  Term
+    statistics add up, so the training reviews are not analysed again.
     """
     labeled = train_review_classifier(spark, data_dir)
     unlabeled = keyed_reviews(spark, data_dir, "review_unlabeled")
@@ -191,9 +192,8 @@ def self_train_with_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("prediction").alias("label"), "review"),
         "predicted-labels",
     )
-    own = spread(predicted).select("label", analyze(F.col("review")).alias("terms"))
-    given = corpus.training_rows(spread(read_table(spark, data_dir, "review_train")))
-    extended = nb.fit(given.unionByName(own))
+    own = deal_out(predicted).select("label", analyze(F.col("review")).alias("terms"))
+    extended = nb.fit_more(labeled, own)
     nb.save(extended.model, new_folder(spark, "extended-model"))
 
     parts = []

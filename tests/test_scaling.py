@@ -44,3 +44,11 @@ def test_vectors_do_not_shuffle_terms_to_the_vocabulary(spark, folder):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_fitting_more_rows_equals_fitting_all(spark):
+    old = spark.createDataFrame([(1.0, ["a", "b", "a"]), (0.0, ["b"]), (0.0, [])], SCHEMA)
+    new = spark.createDataFrame([(1.0, ["a", "c"]), (1.0, ["c", "c"])], SCHEMA)
+    more, whole = nb.fit_more(nb.fit(old), new), nb.fit(old.unionByName(new))
+    assert more.counts == whole.counts
+    assert sorted(more.model.terms.collect()) == sorted(whole.model.terms.collect())
