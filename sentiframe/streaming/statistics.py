@@ -1,25 +1,22 @@
 """Training statistics accumulated from labelled reviews arriving as a stream.
 
-Per-term state (occurrences, document frequency per class) and the class
-counts are one streaming aggregation keyed by ``(kind, key)``: every row
-contributes one entry per distinct term (``kind = 'term'``) and one entry for
-its class (``kind = 'class'``).  In update mode each micro-batch emits the
-new totals of the keys it touched; ``foreachBatch`` writes them once per
-batch id, and readers take, for each key, the row of the latest batch.  The
-result does not depend on how rows are cut into batches, and a restart from
-the checkpoint neither loses nor repeats a batch.  The state, one entry per
-distinct term, is kept on disk.
+Each micro-batch's term statistics and class counts are merged into a
+``TermStatisticsStore``, which keeps the state of every term across batches on
+shared storage.  A batch costs what its own texts cost, plus now and then a merge
+of stored runs; no term is looked up one by one.  The result does not depend on how
+rows are cut into batches.  The store counts a batch id once, so a restart from
+the checkpoint neither loses nor repeats a batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sentiframe.functions.labels import is_valid_label, parse_label
-from sentiframe.functions.text import analyze, term_counts
-from sentiframe.sources.storage import ANY_AGE, disk_state, read_batches, write_batch_once
+from sentiframe.operators import corpus
+from sentiframe.operators.incremental import TermStatisticsStore
+from sentiframe.sources.storage import ANY_AGE
+from sentiframe.sources.tables import deal_out
 
 REVIEW_SCHEMA = "id string, sentiment string, review string, title_id bigint, posted_at timestamp_ntz"
 
@@ -31,64 +28,28 @@ def review_stream(spark: SparkSession, source_path: str, max_files_per_trigger:
     return reader.parquet(source_path)
 
 
-def statistic_entries(reviews: DataFrame) -> DataFrame:
-    """``kind, key, n, label``: one entry per distinct term of a row, one for its class."""
-    rows = reviews.where(is_valid_label(F.col("sentiment"))).select(
-        parse_label(F.col("sentiment")).alias("label"),
-        term_counts(analyze(F.col("review"))).alias("tc"),
-    )
-    entry = "struct<kind:string,key:string,n:bigint>"
-    terms = F.transform(
-        "tc", lambda t: F.struct(F.lit("term").alias("kind"), t["term"].alias("key"), t["n"].alias("n"))
-    ).cast(f"array<{entry}>")
-    klass = F.array(
-        F.struct(F.lit("class").alias("kind"), F.col("label").cast("string").alias("key"), F.lit(1).cast("long").alias("n"))
-    ).cast(f"array<{entry}>")
-    exploded = rows.select("label", F.explode(F.concat(terms, klass)).alias("e"))
-    return exploded.select("e.kind", "e.key", "e.n", "label")
-
-
-def running_statistics(reviews: DataFrame) -> DataFrame:
-    entries = statistic_entries(reviews)
-    return entries.groupBy("kind", "key").agg(
-        F.sum("n").cast("long").alias("occurrences"),
-        F.count(F.lit(1)).alias("df"),
-        F.count_if(F.col("label") == 0.0).alias("df_0"),
-        F.count_if(F.col("label") == 1.0).alias("df_1"),
-    )
-
-
 def start_statistics_stream(
     spark: SparkSession, source_path: str, sink: str, checkpoint: str,
     max_files_per_trigger: int | None = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    stats = running_statistics(review_stream(spark, source_path, max_files_per_trigger))
-    writer = (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch_once(batch, sink, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    with disk_state(spark):
-        return writer.start()
+    store = TermStatisticsStore(sink)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store.merge(batch.sparkSession, str(batch_id), corpus.training_rows(deal_out(batch)))
 
-def _latest(spark: SparkSession, sink: str, kind: str) -> DataFrame:
-    updates = read_batches(spark, sink).where(F.col("kind") == kind)
-    newest = F.max_by(F.struct("occurrences", "df", "df_0", "df_1"), "batch_id").alias("s")
-    return updates.groupBy("key").agg(newest).select("key", "s.*")
+    writer = review_stream(spark, source_path, max_files_per_trigger).writeStream.foreachBatch(merge)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_term_statistics(spark: SparkSession, sink: str) -> DataFrame:
     """``term, occurrences, df, df_0, df_1`` as of the latest batch."""
-    return _latest(spark, sink, "term").select(
-        F.col("key").alias("term"), "occurrences", "df", "df_0", "df_1"
-    )
+    return TermStatisticsStore(sink).statistics(spark)
 
 
 def read_class_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Side output: ``label, n_docs`` as of the latest batch."""
-    return _latest(spark, sink, "class").select(
-        F.col("key").cast("double").alias("label"), F.col("df").alias("n_docs")
-    )
+    counts = TermStatisticsStore(sink).class_counts(spark)
+    return spark.createDataFrame([(label, n) for label, n in counts.items() if n], "label double, n_docs bigint")

@@ -52,3 +52,11 @@ def test_fitting_more_rows_equals_fitting_all(spark):
     more, whole = nb.fit_more(nb.fit(old), new), nb.fit(old.unionByName(new))
     assert more.counts == whole.counts
     assert sorted(more.model.terms.collect()) == sorted(whole.model.terms.collect())
+
+
+def test_streamed_statistics_keep_no_state_per_term_in_the_checkpoint(spark, folder):
+    sink, checkpoint = f"{folder}/sink", f"{folder}/checkpoint"
+    statistics.start_statistics_stream(spark, f"{folder}/review_train.parquet", sink, checkpoint).awaitTermination()
+    found = {r.term: r.df for r in statistics.read_term_statistics(spark, sink).where("term in ('film', 'good')").collect()}
+    assert found == {"film": 4000, "good": 2000}
+    assert not os.path.exists(f"{checkpoint.removeprefix('file:')}/state")
